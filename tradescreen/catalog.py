@@ -145,7 +145,7 @@ def _grid_monthly(c: ScreenContext, rules: DataFrame | None = None, series: Data
 
 
 def evaluate_grid(spark, data_dir):
-    return _grid_monthly(_ctx(spark, data_dir))
+    return _ctx(spark, data_dir).monthly
 
 
 def evaluate_rule_list(spark, data_dir):
@@ -170,7 +170,7 @@ def equity_drawdown_curve(spark, data_dir):
     return ret.equity_curve(c.grid_series, c.grid)
 
 
-ALL_TIME = (dt.date(1, 1, 1), dt.date(9999, 12, 30))
+ALL_TIME = (dt.date(1900, 1, 1), dt.date(2999, 12, 31))
 
 
 def _whole_history(c: ScreenContext) -> DataFrame:
@@ -199,7 +199,7 @@ def returns_in_range(spark, data_dir, ticker: str = "IDXQ", start=dt.date(2020,
 def dense_monthly_metrics(spark, data_dir):
     """Every grid rule on every month any rule has, with neutral values filled in."""
     c = _ctx(spark, data_dir)
-    monthly = _grid_monthly(c)
+    monthly = c.monthly
     months = monthly.agg(F.sort_array(F.collect_set("month")).alias("months"))
     dense = (c.grid.select("branch").crossJoin(F.broadcast(months))
              .select("branch", F.explode("months").alias("month")))
@@ -475,3 +475,52 @@ def resume_walk_forward(spark, data_dir, job_dir: str | None = None, stop_after:
     summary, _ = walk_forward_in_batches(_ctx(spark, data_dir), root, _geometric_anchors(), "geometric", 10.0,
                                          100, stop_after=stop_after)
     return summary
+
+
+# ---- streaming --------------------------------------------------------------------------------
+
+def _stream_dir(spark, name: str, job_dir: str | None) -> str:
+    from tradescreen import storage
+    return job_dir or storage.fresh_dir(spark, name)
+
+
+def stream_bar_feed_upsert(spark, data_dir, job_dir: str | None = None):
+    from tradescreen.streaming import jobs
+    job_dir = _stream_dir(spark, "stream_bars", job_dir)
+    jobs.run_bar_feed_upsert(spark, data_dir, job_dir)
+    return jobs.current_bars(spark, job_dir)
+
+
+def stream_payload_ingest(spark, data_dir, job_dir: str | None = None):
+    from tradescreen.streaming import jobs
+    job_dir = _stream_dir(spark, "stream_payloads", job_dir)
+    jobs.run_payload_ingest(spark, data_dir, job_dir)
+    return jobs.ingested_rows(spark, job_dir)
+
+
+def stream_refresh_log(spark, data_dir, job_dir: str | None = None):
+    from tradescreen.streaming import jobs
+    job_dir = _stream_dir(spark, "stream_refresh_log", job_dir)
+    jobs.run_refresh_log(spark, data_dir, job_dir)
+    return jobs.current_refresh_log(spark, job_dir, _ctx(spark, data_dir).tables.refresh_log)
+
+
+def stream_rsi_update(spark, data_dir, job_dir: str | None = None):
+    from tradescreen.streaming import views
+    job_dir = _stream_dir(spark, "stream_rsi", job_dir)
+    views.run_rsi(spark, data_dir, job_dir, _ctx(spark, data_dir).spec_periods())
+    return views.current_rsi(spark, job_dir)
+
+
+def stream_rule_alerts(spark, data_dir, job_dir: str | None = None):
+    from tradescreen.streaming import views
+    job_dir = _stream_dir(spark, "stream_alerts", job_dir)
+    views.run_alerts(spark, data_dir, job_dir)
+    return views.current_alerts(spark, job_dir)
+
+
+def stream_monthly_metrics(spark, data_dir, job_dir: str | None = None):
+    from tradescreen.streaming import views
+    job_dir = _stream_dir(spark, "stream_monthly", job_dir)
+    views.run_monthly(spark, data_dir, job_dir)
+    return views.current_monthly(spark, job_dir)

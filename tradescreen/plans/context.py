@@ -14,19 +14,40 @@ from tradescreen.operators import bars as bars_ops
 from tradescreen.operators import grid as grid_ops
 from tradescreen.operators.rsi import period_list, rsi_values
 from tradescreen.operators.signals import series_days, window_lengths
+from tradescreen import storage
 from tradescreen.functions.rules import GRID_DAYS
+from tradescreen.operators import returns as ret
+from tradescreen.plans.stages import parquet_stage
 from tradescreen.session import apply_job_conf
 from tradescreen.sources import lists
-from tradescreen.sources.tables import Tables
+from tradescreen.sources.tables import SCHEMAS, Tables, table_path
 
 
 class ScreenContext:
-    """Raw tables of a folder and the derived bars, lists and rule grid."""
+    """Raw tables of a folder and the derived bars, lists and rule grid.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``store_stages`` (the default) the costly derived tables (current bars,
+    the rule grid, the signal series and the monthly metrics) are written once
+    to a stage folder under the shared storage root, keyed by a fingerprint of
+    the input files, and read back: every later plan starts from the stored
+    table instead of re-deriving it, and a rerun on unchanged inputs reuses them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store_stages: bool = True):
         self.spark = apply_job_conf(spark)
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir)
+        self.store_stages = store_stages
+
+    @cached_property
+    def stage_root(self) -> str:
+        key = storage.fingerprint(self.spark, [table_path(self.data_dir, n) for n in sorted(SCHEMAS)])
+        return storage.job_dir(self.spark, "stages", key)
+
+    def _stored(self, name: str, build):
+        if not self.store_stages:
+            return build()
+        return parquet_stage(self.spark, f"{self.stage_root}/{name}", build)
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -34,7 +55,7 @@ class ScreenContext:
 
     @cached_property
     def bars(self) -> DataFrame:
-        return bars_ops.merge_bar_feed(self.feed)
+        return self._stored("bars", lambda: bars_ops.merge_bar_feed(self.feed))
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -54,7 +75,8 @@ class ScreenContext:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return grid_ops.generate_branch_grid(self.universe, self.ranges, self.available)
+        return self._stored("grid", lambda: grid_ops.generate_branch_grid(self.universe, self.ranges,
+                                                                          self.available))
 
     @cached_property
     def decoded_rules(self) -> DataFrame:
@@ -83,4 +105,10 @@ class ScreenContext:
 
     @cached_property
     def grid_series(self) -> DataFrame:
-        return self.series(self.grid, self.spec_periods(), GRID_DAYS)
+        return self._stored("grid_series", lambda: self.series(self.grid, self.spec_periods(), GRID_DAYS))
+
+    @cached_property
+    def monthly(self) -> DataFrame:
+        """Monthly metrics of every grid rule."""
+        return self._stored("monthly_metrics",
+                            lambda: ret.monthly_metrics(ret.month_stats(self.grid_series, self.grid)))

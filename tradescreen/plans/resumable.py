@@ -26,11 +26,15 @@ def committed(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in storage.list_names(spark, root) if storage.is_complete(spark, f"{root}/{n}"))
 
 
-def read_committed(spark: SparkSession, root: str) -> DataFrame | None:
+def read_committed(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """Rows of the committed batches (None when there are none)."""
     names = committed(spark, root)
     if not names:
         return None
-    return spark.read.option("basePath", root).parquet(*[f"{root}/{n}" for n in names])
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*[f"{root}/{n}" for n in names])
 
 
 def rule_batches(rules: DataFrame, n_batches: int) -> DataFrame:
@@ -60,7 +64,7 @@ def evaluate_grid_in_batches(ctx: ScreenContext, root: str, n_batches: int = 8,
 
 
 def walk_forward_in_batches(ctx: ScreenContext, root: str, anchors: list[wf.Anchor], profile: str,
-                            min_cagr: float, top_n: int, anchors_per_batch: int = 24,
+                            min_cagr: float, top_n: int, anchors_per_batch: int = 48,
                             stop_after: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Walk-forward detail committed per batch of anchors (each anchor whole in one batch).
 
@@ -81,12 +85,12 @@ def walk_forward_in_batches(ctx: ScreenContext, root: str, anchors: list[wf.Anch
         detail = wf.walk_forward_detail(ctx.grid_series, ctx.grid, chunk, profile, min_cagr, top_n)
         detail.drop("idx").write.mode("overwrite").partitionBy("period").parquet(f"{detail_root}/{name}")
         written += 1
-    stored = read_committed(spark, detail_root)
+    detail_schema = ("branch string, cagr_back double, romad_back double, cagr_forward double, "
+                     "romad_forward double, batch int, period string")
+    stored = read_committed(spark, detail_root, detail_schema)
     if stored is None:
-        stored = spark.createDataFrame([], "period string, branch string, cagr_back double, romad_back double, "
-                                           "cagr_forward double, romad_forward double")
-    else:
-        stored = stored.drop("batch").select("period", "branch", "cagr_back", "romad_back", "cagr_forward",
+        stored = spark.createDataFrame([], detail_schema)
+    stored = stored.select("period", "branch", "cagr_back", "romad_back", "cagr_forward",
                                              "romad_forward")
     table = wf.anchors_table(spark, anchors).select(F.date_format("anchor", "yyyy-MM").alias("period"))
     avg = stored.groupBy("period").agg(F.avg("cagr_back").alias("avg_back_cagr"),

@@ -112,3 +112,21 @@ def checkpoint_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the paths with their sizes and modification times.
+
+    Stored stages are keyed by it, so a changed input gets new stages.
+    """
+    import hashlib
+
+    h = hashlib.sha1()
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        h.update(path.encode())
+        if fs.exists(jpath):
+            summary = fs.getContentSummary(jpath)
+            status = fs.getFileStatus(jpath)
+            h.update(f"{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
+    return h.hexdigest()[:16]
