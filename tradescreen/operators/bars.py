@@ -143,3 +143,85 @@ def symbol_freshness(feed: DataFrame, bars: DataFrame, refresh_log: DataFrame) -
               .groupBy("symbol").agg(F.max("updated").alias("log_updated")))
     return (last_bar.join(last_delivery, "symbol", "left").join(logged, "symbol", "left")
             .select("symbol", "last_bar_date", "last_delivery", "log_updated"))
+
+
+# ---- reference SQL (DuckDB, raw tables as views) used to test the queries above --------------
+
+CLEAN_SYMBOL_SQL = "upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))"
+
+CURRENT_BARS_SQL = f"""
+WITH v AS (
+  SELECT {CLEAN_SYMBOL_SQL} AS symbol, bar_date, open, high, low, adj_close, volume, fetch_id, fetched_at
+  FROM bar_feed WHERE adj_close IS NOT NULL AND NOT isnan(adj_close) AND adj_close > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol, bar_date ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+      FROM v)
+SELECT symbol, bar_date, open, high, low, adj_close AS close, volume, fetch_id, fetched_at FROM r WHERE rn = 1
+"""
+
+MERGE_BAR_FEED_SQL = CURRENT_BARS_SQL
+
+DAILY_PCT_CHANGE_SQL = f"""
+WITH b AS ({CURRENT_BARS_SQL})
+SELECT symbol, bar_date, close,
+       close / lag(close) OVER (PARTITION BY symbol ORDER BY bar_date) - 1 AS pct_change
+FROM b
+"""
+
+AVAILABLE_TICKERS_SQL = f"""
+WITH b AS ({CURRENT_BARS_SQL})
+SELECT symbol, min(bar_date) AS first_date, max(bar_date) AS last_date, count(*) AS bars FROM b GROUP BY symbol
+"""
+
+BAR_QUALITY_REPORT_SQL = f"""
+WITH f AS (
+  SELECT *, {CLEAN_SYMBOL_SQL} AS sym,
+         coalesce(adj_close IS NOT NULL AND NOT isnan(adj_close) AND adj_close > 0, false) AS valid
+  FROM bar_feed),
+d AS (SELECT sym, fetch_id, symbol, bar_date, open, high, low, close, adj_close, volume, fetched_at, valid,
+             count(*) AS copies
+      FROM f GROUP BY ALL),
+s AS (SELECT sym, count(DISTINCT fetch_id) AS deliveries, sum(copies) AS rows,
+             sum(copies - 1) AS repeated_rows, sum(CASE WHEN valid THEN 0 ELSE copies END) AS invalid_rows
+      FROM d GROUP BY sym),
+days AS (SELECT sym, bar_date, count(DISTINCT adj_close) AS versions FROM f WHERE valid GROUP BY sym, bar_date),
+dd AS (SELECT sym, count(*) AS bar_days, count(*) FILTER (WHERE versions > 1) AS revised_days
+       FROM days GROUP BY sym)
+SELECT s.sym AS symbol, deliveries, rows, repeated_rows, invalid_rows,
+       coalesce(bar_days, 0) AS bar_days, coalesce(revised_days, 0) AS revised_days
+FROM s LEFT JOIN dd USING (sym)
+"""
+
+BAR_REVISIONS_SQL = f"""
+WITH b AS ({CURRENT_BARS_SQL}),
+v AS (SELECT {CLEAN_SYMBOL_SQL} AS symbol, bar_date, adj_close FROM bar_feed
+      WHERE adj_close IS NOT NULL AND NOT isnan(adj_close) AND adj_close > 0),
+g AS (SELECT symbol, bar_date, count(DISTINCT adj_close) AS versions, min(adj_close) AS min_adj_close,
+             max(adj_close) AS max_adj_close FROM v GROUP BY symbol, bar_date HAVING count(DISTINCT adj_close) >= 2)
+SELECT g.*, b.close AS final_close FROM g LEFT JOIN b USING (symbol, bar_date)
+"""
+
+BAR_GAPS_SQL = f"""
+WITH b AS ({CURRENT_BARS_SQL}),
+cal AS (SELECT DISTINCT bar_date FROM b),
+span AS (SELECT symbol, min(bar_date) AS lo, max(bar_date) AS hi FROM b GROUP BY symbol)
+SELECT s.symbol, c.bar_date AS missing_date
+FROM span s JOIN cal c ON c.bar_date > s.lo AND c.bar_date < s.hi
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.symbol = s.symbol AND b.bar_date = c.bar_date)
+"""
+
+LATE_DELIVERIES_SQL = f"""
+WITH d AS (SELECT fetch_id, any_value({CLEAN_SYMBOL_SQL}) AS symbol, max(bar_date) AS newest_bar,
+                  max(fetched_at) AS fetched_at FROM bar_feed GROUP BY fetch_id)
+SELECT fetch_id, symbol, newest_bar, fetched_at,
+       CAST(date_diff('day', newest_bar, CAST(fetched_at AS DATE)) AS INTEGER) AS lag_days
+FROM d WHERE date_diff('day', newest_bar, CAST(fetched_at AS DATE)) > 7
+"""
+
+SYMBOL_FRESHNESS_SQL = f"""
+WITH b AS ({CURRENT_BARS_SQL}),
+lb AS (SELECT symbol, max(bar_date) AS last_bar_date FROM b GROUP BY symbol),
+ld AS (SELECT {CLEAN_SYMBOL_SQL} AS symbol, max(fetched_at) AS last_delivery FROM bar_feed GROUP BY 1),
+lg AS (SELECT {CLEAN_SYMBOL_SQL} AS symbol, max(updated) AS log_updated FROM refresh_log GROUP BY 1)
+SELECT lb.symbol, last_bar_date, last_delivery, log_updated
+FROM lb LEFT JOIN ld USING (symbol) LEFT JOIN lg USING (symbol)
+"""

@@ -133,3 +133,37 @@ def valid_rules(decoded: DataFrame) -> DataFrame:
             .select("branch", "indicator", "period", "indicator_ticker", "direction", "threshold", "days",
                     "trading_ticker")
             .dropDuplicates(["branch"]))
+
+
+# ---- reference SQL (DuckDB, raw tables as views) used to test the grid ------------------------
+
+_UNIVERSE = """
+  u AS (SELECT upper(regexp_replace(symbol_text, '^\\s+|\\s+$', '', 'g')) AS symbol, list_name FROM watchlists
+        WHERE list_name IN ('indicator', 'trade')),
+  r AS (SELECT lower(regexp_replace(indicator, '^\\s+|\\s+$', '', 'g')) AS indicator,
+               arg_max(begin, line_no) AS b, arg_max("end", line_no) AS e FROM indicator_specs GROUP BY 1),
+  p AS (SELECT indicator, unnest(range(b, e + 1)) AS period FROM r),
+  t AS (SELECT unnest(range(1, 30) || range(75, 100)) AS threshold),
+  dr AS (SELECT unnest(['<', '>']) AS direction)"""
+
+BRANCH_GRID_SQL = f"""
+WITH {_UNIVERSE},
+  it AS (SELECT DISTINCT symbol FROM u WHERE list_name = 'indicator' AND symbol <> ''),
+  tt AS (SELECT DISTINCT symbol FROM u WHERE list_name = 'trade' AND symbol <> '')
+SELECT concat_ws('-', p.indicator, p.period, it.symbol, dr.direction, t.threshold, 1, tt.symbol) AS branch,
+       p.indicator, CAST(p.period AS INTEGER) AS period, it.symbol AS indicator_ticker, dr.direction,
+       CAST(t.threshold AS INTEGER) AS threshold, 1 AS days, tt.symbol AS trading_ticker
+FROM p, it, t, dr, tt
+"""
+
+GENERATE_BRANCH_GRID_SQL = f"""
+WITH {_UNIVERSE},
+  have AS (SELECT DISTINCT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol FROM bar_feed
+           WHERE adj_close IS NOT NULL AND NOT isnan(adj_close) AND adj_close > 0),
+  it AS (SELECT DISTINCT symbol FROM u WHERE list_name = 'indicator' AND symbol IN (SELECT symbol FROM have)),
+  tt AS (SELECT DISTINCT symbol FROM u WHERE list_name = 'trade' AND symbol IN (SELECT symbol FROM have))
+SELECT concat_ws('-', p.indicator, p.period, it.symbol, dr.direction, t.threshold, 1, tt.symbol) AS branch,
+       p.indicator, CAST(p.period AS INTEGER) AS period, it.symbol AS indicator_ticker, dr.direction,
+       CAST(t.threshold AS INTEGER) AS threshold, 1 AS days, tt.symbol AS trading_ticker
+FROM p, it, t, dr, tt
+"""

@@ -70,3 +70,15 @@ def loaded_symbols(bars: DataFrame, payloads: DataFrame) -> DataFrame:
     """Load times of the symbols that received bars in a refresh."""
     got = bars.select(F.lower("symbol").alias("symbol")).distinct()
     return load_times(payloads).join(got, "symbol", "left_semi")
+
+
+# ---- reference SQL (DuckDB, raw tables as views) used to test the queries above --------------
+
+STALE_SYMBOLS_SQL = """
+WITH u AS (SELECT DISTINCT lower(regexp_replace(symbol_text, '^\\s+|\\s+$', '', 'g')) AS symbol FROM watchlists
+           WHERE list_name IN ('indicator', 'trade')),
+l AS (SELECT lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol, max(updated) AS updated
+      FROM refresh_log GROUP BY 1)
+SELECT symbol FROM u WHERE symbol <> ''
+  AND symbol NOT IN (SELECT symbol FROM l WHERE updated >= TIMESTAMP '2025-01-01 16:00:00')
+"""

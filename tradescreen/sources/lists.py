@@ -56,3 +56,25 @@ def rsi_periods(specs: DataFrame) -> DataFrame:
             .select(F.explode(F.sequence("begin", "end")).alias("period"))
             .where(F.col("period") >= 1)
             .distinct())
+
+
+# ---- reference SQL (DuckDB, raw tables as views) used to test the readers above -------------
+
+CLEAN_WATCHLISTS_SQL = """
+SELECT list_name, upper(regexp_replace(symbol_text, '^\\s+|\\s+$', '', 'g')) AS symbol, min(line_no) AS line_no
+FROM watchlists WHERE upper(regexp_replace(symbol_text, '^\\s+|\\s+$', '', 'g')) <> ''
+GROUP BY 1, 2
+"""
+
+TICKER_UNIVERSE_SQL = """
+WITH l AS (SELECT list_name, upper(regexp_replace(symbol_text, '^\\s+|\\s+$', '', 'g')) AS symbol
+           FROM watchlists WHERE list_name IN ('indicator', 'trade'))
+SELECT symbol, bool_or(list_name = 'indicator') AS in_indicator, bool_or(list_name = 'trade') AS in_trade
+FROM l WHERE symbol <> '' GROUP BY symbol
+"""
+
+INDICATOR_RANGES_SQL = """
+SELECT lower(regexp_replace(indicator, '^\\s+|\\s+$', '', 'g')) AS indicator,
+       arg_max(begin, line_no) AS "begin", arg_max("end", line_no) AS "end"
+FROM indicator_specs GROUP BY 1
+"""
