@@ -192,7 +192,10 @@ def returns_in_range(spark, data_dir, ticker: str = "IDXQ", start=dt.date(2020,
     """Daily factors of a date range for the rules of one indicator ticker; the filters reach the series scan."""
     c = _ctx(spark, data_dir)
     rules = c.grid.where(F.col("indicator_ticker") == ticker)
-    days = c.series(rules).where(F.col("bar_date").between(F.lit(start), F.lit(end)))
+    # the stored series already carry yesterday's window extremes, so filtering them by date
+    # (pushed down to the Parquet scan) loses nothing at the start of the range
+    days = c.grid_series.where((F.col("indicator_ticker") == ticker)
+                               & F.col("bar_date").between(F.lit(start), F.lit(end)))
     return daily_returns(days, rules)
 
 

@@ -89,9 +89,9 @@ def decode_rule_ids(rule_ids: DataFrame, specs: DataFrame, available: DataFrame)
               .withColumn("it", F.upper(p(2)))
               .withColumn("tt", F.upper(p(6))))
     staged = staged.join(F.broadcast(ranges), "ind_key", "left")
-    staged = (staged.join(F.broadcast(have.withColumnRenamed("tk", "it_ok")),
-                          F.col("it") == F.col("it_ok"), "left")
-              .join(F.broadcast(have.withColumnRenamed("tk", "tt_ok")), F.col("tt") == F.col("tt_ok"), "left"))
+    # the symbol table grows with the symbol universe: no broadcast hint, AQE picks the join at run time
+    staged = (staged.join(have.withColumnRenamed("tk", "it_ok"), F.col("it") == F.col("it_ok"), "left")
+              .join(have.withColumnRenamed("tk", "tt_ok"), F.col("tt") == F.col("tt_ok"), "left"))
     period_ok = p(1).rlike(INT_TEXT)
     period = F.when(period_ok, p(1).try_cast("int"))
     thr_ok = p(4).rlike(DECIMAL_TEXT)

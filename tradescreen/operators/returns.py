@@ -46,14 +46,28 @@ def _cogroup(days: DataFrame, rules: DataFrame, fn, schema: str) -> DataFrame:
     return left.groupBy(*GROUP_KEY).cogroup(right.groupBy(*GROUP_KEY)).applyInPandas(fn, schema)
 
 
-def _stats_fn(windows=None):
-    """A two-argument cogroup function (PySpark passes the key as well to three-argument ones)."""
+def _stats_fn(windows=None, columns: list[str] | None = None):
+    """A two-argument cogroup function (PySpark passes the key as well to three-argument ones).
+
+    ``columns`` keeps only the summary fields a caller needs, which cuts the
+    Arrow traffic back to the JVM.
+    """
     def run(days, rules):
-        return kernel.segment_stats(days, rules, windows)
+        out = kernel.segment_stats(days, rules, windows)
+        return out if columns is None else out[columns]
 
     return run
 
 
+# Fields monthly metrics need from the kernel.
+MONTH_FIELDS = ["branch", "win", "n_all", "n_nn", "gross", "worst", "in_market"]
+
+
+def _schema(columns: list[str]) -> str:
+    types = dict(part.split(" ") for part in kernel.STATS_SCHEMA.split(", "))
+    return ", ".join(f"{c} {types[c]}" for c in columns)
+
+
 def _dates(stats: DataFrame) -> DataFrame:
     return (stats.withColumn("first_date", F.date_from_unix_date("first_day"))
             .withColumn("last_date", F.date_from_unix_date("last_day"))
@@ -61,14 +75,22 @@ def _dates(stats: DataFrame) -> DataFrame:
             .drop("first_day", "last_day", "trough_day"))
 
 
-def month_stats(days: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per (rule, calendar month with calendar rows): counts and drawdown summary."""
-    stats = _cogroup(days, rules, _stats_fn(), kernel.STATS_SCHEMA)
+def month_stats(days: DataFrame, rules: DataFrame, full: bool = False) -> DataFrame:
+    """Per (rule, calendar month with calendar rows): counts and drawdown summary.
+
+    By default only the fields monthly metrics use are returned; ``full`` adds
+    peak, low, first/last date and trough date.
+    """
     month = F.add_months(F.lit("1970-01-01").cast("date"), F.col("win").cast("int"))
-    return _dates(stats).withColumn("month", month).drop("win")
+    if full:
+        stats = _dates(_cogroup(days, rules, _stats_fn(), kernel.STATS_SCHEMA))
+    else:
+        stats = _cogroup(days, rules, _stats_fn(None, MONTH_FIELDS), _schema(MONTH_FIELDS))
+    return stats.withColumn("month", month).drop("win")
 
 
-def window_stats(days: DataFrame, rules: DataFrame, windows: list[tuple[int, object, object]]) -> DataFrame:
+def window_stats(days: DataFrame, rules: DataFrame, windows: list[tuple[int, object, object]],
+                 columns: list[str] | None = None) -> DataFrame:
     """Per (rule, window): counts and drawdown summary over inclusive date windows.
 
     ``windows`` is a list of (win_id, first_date, last_date); its length is a
@@ -81,8 +103,13 @@ def window_stats(days: DataFrame, rules: DataFrame, windows: list[tuple[int, obj
     lo = min(w[1] for w in windows)
     hi = max(w[2] for w in windows)
     inside = days.where(F.col("bar_date").between(F.lit(lo), F.lit(hi)))
-    stats = _cogroup(inside, rules, _stats_fn(spec), kernel.STATS_SCHEMA)
-    return _dates(stats)
+    if columns is None:
+        return _dates(_cogroup(inside, rules, _stats_fn(spec), kernel.STATS_SCHEMA))
+    stats = _cogroup(inside, rules, _stats_fn(spec, columns), _schema(columns))
+    for day_col, date_col in (("first_day", "first_date"), ("last_day", "last_date"), ("trough_day", "trough_date")):
+        if day_col in columns:
+            stats = stats.withColumn(date_col, F.date_from_unix_date(day_col)).drop(day_col)
+    return stats
 
 
 def equity_curve(days: DataFrame, rules: DataFrame) -> DataFrame:

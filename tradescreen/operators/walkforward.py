@@ -87,12 +87,22 @@ def _side_windows(anchors: list[Anchor], side: str) -> list[tuple[int, dt.date,
 
 
 PROFILES = {"geometric", "linear", "linear_skip_nulls", "calendar"}
+# Summary fields each profile reads from the kernel.
+PROFILE_FIELDS = {
+    "geometric": ["branch", "win", "n_all", "n_nn", "gross", "worst", "in_market"],
+    "linear": ["branch", "win", "n_all", "n_nn", "gross", "low"],
+    "linear_skip_nulls": ["branch", "win", "n_all", "n_nn", "gross", "low"],
+    "calendar": ["branch", "win", "n_nn", "gross", "worst", "first_day", "last_day"],
+}
 
 
 def window_metrics(days: DataFrame, rules: DataFrame, anchors: list[Anchor], side: str, profile: str) -> DataFrame:
     """Metrics of every rule over each anchor's back or forward window: (idx, branch, metrics)."""
     spark = days.sparkSession
-    stats = ret.window_stats(days, rules, _side_windows(anchors, side)).withColumnRenamed("win", "idx")
+    if profile not in PROFILES:
+        raise ValueError(f"unknown profile {profile!r}; expected one of {sorted(PROFILES)}")
+    stats = (ret.window_stats(days, rules, _side_windows(anchors, side), PROFILE_FIELDS[profile])
+             .withColumnRenamed("win", "idx"))
     lengths = spark.createDataFrame(
         [(i, (b - a).days + 1) for i, a, b in _side_windows(anchors, side)], "idx long, w_days int").coalesce(1)
     stats = stats.join(F.broadcast(lengths), "idx")
@@ -102,9 +112,7 @@ def window_metrics(days: DataFrame, rules: DataFrame, anchors: list[Anchor], sid
         return ret.linear_profile(stats, skip_nulls=False)
     if profile == "linear_skip_nulls":
         return ret.linear_profile(stats, skip_nulls=True)
-    if profile == "calendar":
-        return ret.calendar_profile(stats)
-    raise ValueError(f"unknown profile {profile!r}; expected one of {sorted(PROFILES)}")
+    return ret.calendar_profile(stats)
 
 
 def walk_forward_detail(days: DataFrame, rules: DataFrame, anchors: list[Anchor], profile: str, min_cagr: float,
