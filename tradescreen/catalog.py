@@ -435,9 +435,12 @@ def stored_returns_round_trip(spark, data_dir, year: int = 2021, job_dir: str |
     from tradescreen import storage
     from tradescreen.sources import files
 
+    from tradescreen.operators.signals import grid_daily_returns_by_month
+
     c = _ctx(spark, data_dir)
     path = f"{job_dir or storage.fresh_dir(spark, 'daily_returns')}/daily_returns"
-    files.write_daily_returns(daily_returns(c.grid_series, c.grid), path)
+    params = c.grid.select("indicator", "direction", "threshold", "days").distinct()
+    files.write_daily_returns(grid_daily_returns_by_month(c.grid_series, params), path)
     back = files.read_daily_returns(spark, path).where(F.col("year") == year)
     return back.select("branch", "date", "condition_met", "trade_returns_day", F.col("year").cast("int"),
                        F.col("month").cast("int"))

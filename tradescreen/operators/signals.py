@@ -113,3 +113,27 @@ def signal_counts(days: DataFrame, rules: DataFrame) -> DataFrame:
     return (j.groupBy("branch")
             .agg(F.count("*").alias("days"), F.count_if(met).alias("signal_days"),
                  F.count_if(met & ~held).alias("entries")))
+
+
+def grid_daily_returns_by_month(days: DataFrame, params: DataFrame) -> DataFrame:
+    """Daily factors of a full grid, produced in (year, month) order for a partitioned write.
+
+    In a full grid every series carries every (indicator, direction, threshold,
+    days) combination, so the series days (one row per series and date) are
+    shuffled by month and sorted, and the parameter table (fixed size, a few
+    hundred rows at most) is broadcast. The join keeps the sorted order, so the
+    writer partitions by year and month without sorting the rule-days.
+    """
+    from tradescreen.functions.rules import encode_branch
+
+    n = compute_partitions(days.sparkSession)
+    staged = (days.withColumn("year", F.year("bar_date")).withColumn("month", F.month("bar_date"))
+              .repartition(n, "year", "month").sortWithinPartitions("year", "month"))
+    j = staged.join(F.broadcast(params), "days")
+    d, t = F.col("direction"), F.col("threshold")
+    met = condition(d, t, F.col("cur_min"), F.col("cur_max")).cast("int")
+    held = condition(d, t, F.col("prev_min"), F.col("prev_max")).cast("int")
+    branch = encode_branch(F.col("indicator"), F.col("period"), F.col("indicator_ticker"), d, t, F.col("days"),
+                           F.col("trading_ticker"))
+    return j.select(branch.alias("branch"), F.col("bar_date").alias("date"), met.alias("condition_met"),
+                    (held * F.col("pct") + F.lit(1.0)).alias("trade_returns_day"), "year", "month")

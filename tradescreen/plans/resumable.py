@@ -1,8 +1,9 @@
 """Runs that commit their results in batches and resume after a stop.
 
-A batch is one Spark job whose output folder is committed atomically (Spark
-writes ``_SUCCESS`` last). On restart, committed batches are skipped; a batch
-folder without the marker was cut off mid-write and is overwritten whole.
+A batch is one Spark job writing one output folder; when the write returns the
+run marks the folder complete (``_COMMITTED``). On restart, marked batches are
+skipped; a batch folder without the marker was cut off mid-write and is
+overwritten whole.
 Batches are a handful of large distributed jobs, not a loop over rows.
 """
 
@@ -22,6 +23,11 @@ class Stopped(RuntimeError):
     """Raised when a run is told to stop after a number of batches (used to rehearse restarts)."""
 
 
+def _replace(df: DataFrame):
+    """A writer that clears the batch folder first, discarding files a stopped run left behind."""
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def committed(spark: SparkSession, root: str) -> list[str]:
     return sorted(n for n in storage.list_names(spark, root) if storage.is_complete(spark, f"{root}/{n}"))
 
@@ -58,13 +64,14 @@ def evaluate_grid_in_batches(ctx: ScreenContext, root: str, n_batches: int = 8,
             raise Stopped(f"stopped before batch {b}")
         rules = batched.where(F.col("batch") == b).drop("batch")
         series = ctx.series(rules, periods, [1])
-        ret.monthly_metrics(ret.month_stats(series, rules)).write.mode("overwrite").parquet(f"{root}/{name}")
+        _replace(ret.monthly_metrics(ret.month_stats(series, rules))).parquet(f"{root}/{name}")
+        storage.mark_complete(spark, f"{root}/{name}")
         written += 1
     return read_committed(spark, root).drop("batch")
 
 
 def walk_forward_in_batches(ctx: ScreenContext, root: str, anchors: list[wf.Anchor], profile: str,
-                            min_cagr: float, top_n: int, anchors_per_batch: int = 48,
+                            min_cagr: float, top_n: int, anchors_per_batch: int = 96,
                             stop_after: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Walk-forward detail committed per batch of anchors (each anchor whole in one batch).
 
@@ -83,7 +90,8 @@ def walk_forward_in_batches(ctx: ScreenContext, root: str, anchors: list[wf.Anch
             raise Stopped(f"stopped before {name}")
         chunk = anchors[start:start + anchors_per_batch]
         detail = wf.walk_forward_detail(ctx.grid_series, ctx.grid, chunk, profile, min_cagr, top_n)
-        detail.drop("idx").write.mode("overwrite").partitionBy("period").parquet(f"{detail_root}/{name}")
+        _replace(detail.drop("idx")).partitionBy("period").parquet(f"{detail_root}/{name}")
+        storage.mark_complete(spark, f"{detail_root}/{name}")
         written += 1
     detail_schema = ("branch string, cagr_back double, romad_back double, cagr_forward double, "
                      "romad_forward double, batch int, period string")

@@ -33,11 +33,14 @@ def write_daily_returns(df: DataFrame, path: str) -> None:
     """Daily factors partitioned by year and month (month not zero-padded).
 
     Only the year/month partitions present in ``df`` are replaced. Rows are
-    sorted by partition and branch inside each task, so every task keeps one
-    open file at a time.
+    ordered by year and month inside each task, so every task keeps one open
+    file at a time; input already in that order is not sorted again.
     """
-    staged = (df.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-              .sortWithinPartitions("year", "month", "branch", "date"))
+    if "year" not in df.columns:
+        df = df.withColumn("year", F.year("date"))
+    if "month" not in df.columns:
+        df = df.withColumn("month", F.month("date"))
+    staged = df.sortWithinPartitions("year", "month")
     _dynamic(staged).partitionBy("year", "month").parquet(path)
 
 

@@ -46,9 +46,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that the write to ``path`` finished.
+
+    Written by the job after its write returns, because committers do not all
+    leave a marker (dynamic partition overwrite leaves no _SUCCESS behind).
+    """
+    write_text(spark, f"{path}/{COMMIT_MARKER}", "")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
-    return exists(spark, f"{path}/_SUCCESS")
+    """True when a write to ``path`` was marked complete by :func:`mark_complete`."""
+    return exists(spark, f"{path}/{COMMIT_MARKER}")
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
