@@ -1,4 +1,4 @@
-"""The rule kernel against hand-computed series and a plain-Python reference."""
+"""The rule kernel against hand-computed series and a plain-Python evaluation."""
 
 import math
 
@@ -16,7 +16,7 @@ def days_frame(pct, prev_min, prev_max, start=18000):
     return pd.DataFrame({"day": np.arange(start, start + n), "pct": pct, "prev_min": prev_min, "prev_max": prev_max})
 
 
-def reference(factors):
+def direct_summary(factors):
     """Plain-Python summary of one window: n, gross, max drawdown, in-market count."""
     gross, peak, worst, low, moved, nn = 1.0, None, None, None, 0, 0
     for f in factors:
@@ -99,7 +99,7 @@ def test_folded_windows_equal_direct_summaries(pcts, cuts):
     for win, lo, hi in windows:
         for r, branch in enumerate(rules.branch):
             got = out[(out.win == win) & (out.branch == branch)].iloc[0]
-            ref = reference(list(f[lo - 18000:hi - 18000 + 1, r]))
+            ref = direct_summary(list(f[lo - 18000:hi - 18000 + 1, r]))
             assert got.n_all == hi - lo + 1
             assert got.gross == pytest.approx(ref["gross"], rel=1e-12)
             assert got.in_market == ref["in_market"]

@@ -145,7 +145,7 @@ def symbol_freshness(feed: DataFrame, bars: DataFrame, refresh_log: DataFrame) -
             .select("symbol", "last_bar_date", "last_delivery", "log_updated"))
 
 
-# ---- reference SQL (DuckDB, raw tables as views) used to test the queries above --------------
+# ---- expected-result SQL (DuckDB, raw tables as views) used to test the queries above --------------
 
 CLEAN_SYMBOL_SQL = "upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))"
 

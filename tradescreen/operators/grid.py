@@ -135,7 +135,7 @@ def valid_rules(decoded: DataFrame) -> DataFrame:
             .dropDuplicates(["branch"]))
 
 
-# ---- reference SQL (DuckDB, raw tables as views) used to test the grid ------------------------
+# ---- expected-result SQL (DuckDB, raw tables as views) used to test the grid ------------------------
 
 _UNIVERSE = """
   u AS (SELECT upper(regexp_replace(symbol_text, '^\\s+|\\s+$', '', 'g')) AS symbol, list_name FROM watchlists

@@ -72,7 +72,7 @@ def loaded_symbols(bars: DataFrame, payloads: DataFrame) -> DataFrame:
     return load_times(payloads).join(got, "symbol", "left_semi")
 
 
-# ---- reference SQL (DuckDB, raw tables as views) used to test the queries above --------------
+# ---- expected-result SQL (DuckDB, raw tables as views) used to test the queries above --------------
 
 STALE_SYMBOLS_SQL = """
 WITH u AS (SELECT DISTINCT lower(regexp_replace(symbol_text, '^\\s+|\\s+$', '', 'g')) AS symbol FROM watchlists

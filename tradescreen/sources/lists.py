@@ -58,7 +58,7 @@ def rsi_periods(specs: DataFrame) -> DataFrame:
             .distinct())
 
 
-# ---- reference SQL (DuckDB, raw tables as views) used to test the readers above -------------
+# ---- expected-result SQL (DuckDB, raw tables as views) used to test the readers above -------------
 
 CLEAN_WATCHLISTS_SQL = """
 SELECT list_name, upper(regexp_replace(symbol_text, '^\\s+|\\s+$', '', 'g')) AS symbol, min(line_no) AS line_no
