@@ -52,12 +52,14 @@ def factor_matrix(pct: np.ndarray, prev_min: np.ndarray, prev_max: np.ndarray,
     return f
 
 
-def summarize(f: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+def summarize(f: np.ndarray, starts: np.ndarray, ends: np.ndarray, with_trough: bool = True
+              ) -> dict[str, np.ndarray]:
     """Summaries of consecutive segments ``[starts[k], ends[k])`` of the factor rows.
 
     Segments are laid side by side in a (segments x longest x rules) array padded
     with NaN, so every segment is processed by the same array operations.
-    Returns one row per segment and a column per rule.
+    Returns one row per segment and a column per rule. Counts are reduced on the
+    unpadded rows; the trough position is computed only when asked for.
     """
     n, nr = f.shape
     lens = ends - starts
@@ -66,25 +68,26 @@ def summarize(f: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str,
     pos = np.arange(n) - starts[seg]
     cube = np.full((len(starts), width, nr), np.nan)
     cube[seg, pos] = f
-    real = np.zeros((len(starts), width), dtype=bool)
-    real[seg, pos] = True
     missing = np.isnan(cube)
     equity = np.cumprod(np.where(missing, 1.0, cube), axis=1)
     em = np.where(missing, np.nan, equity)
     run_peak = np.fmax.accumulate(em, axis=1)
     with np.errstate(invalid="ignore", divide="ignore"):
         ratio = em / run_peak
+    null = np.isnan(f)
     with np.errstate(invalid="ignore"):
-        moved = real[:, :, None] & (missing | (cube != 1.0))
-    return {
-        "n_nn": (~missing).sum(axis=1),
+        moved = null | (f != 1.0)
+    out = {
+        "n_nn": np.add.reduceat((~null).astype(np.int64), starts, axis=0),
         "gross": equity[:, -1, :],
         "peak": run_peak[:, -1, :],
         "low": np.fmin.reduce(em, axis=1),
         "worst": np.fmin.reduce(ratio, axis=1),
-        "in_market": moved.sum(axis=1),
-        "trough": np.where(np.isnan(ratio), np.inf, ratio).argmin(axis=1),
+        "in_market": np.add.reduceat(moved.astype(np.int64), starts, axis=0),
     }
+    if with_trough:
+        out["trough"] = np.where(np.isnan(ratio), np.inf, ratio).argmin(axis=1)
+    return out
 
 
 def fold(stack: dict[str, np.ndarray], index: np.ndarray) -> dict[str, np.ndarray]:
@@ -138,7 +141,8 @@ def month_segments(day: np.ndarray) -> np.ndarray:
     return day.astype("datetime64[D]").astype("datetime64[M]").astype(np.int64)
 
 
-def segment_stats(days: pd.DataFrame, rules: pd.DataFrame, windows=None) -> pd.DataFrame:
+def segment_stats(days: pd.DataFrame, rules: pd.DataFrame, windows=None, with_trough: bool = True
+                  ) -> pd.DataFrame:
     """Drawdown summaries per (rule, window) for one series.
 
     ``windows`` is None for calendar months (the window id is the month index),
@@ -192,13 +196,16 @@ def segment_stats(days: pd.DataFrame, rules: pd.DataFrame, windows=None) -> pd.D
         sl = slice(start, start + block)
         f = factor_matrix(pct, pmin, pmax, below[sl], thr[sl])
         nr = f.shape[1]
-        summary = summarize(f, atoms, atom_ends)
+        summary = summarize(f, atoms, atom_ends, with_trough and single)
         stack = {k: np.vstack([summary[k], np.full((1, nr), v)]) for k, v in identity.items()}
         if single:
             k = index[:, 0]
             res = {key: stack[key][k] for key in identity}
-            trough_pos = summary["trough"][k]
-            trough = np.where(np.isnan(res["worst"]), -1, day[atoms[k][:, None] + trough_pos])
+            if "trough" in summary:
+                trough_pos = summary["trough"][k]
+                trough = np.where(np.isnan(res["worst"]), -1, day[atoms[k][:, None] + trough_pos])
+            else:
+                trough = np.full((len(plan), nr), -1)
         else:
             res = fold(stack, index)
             trough = np.full((len(plan), nr), -1)

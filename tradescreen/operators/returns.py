@@ -52,8 +52,10 @@ def _stats_fn(windows=None, columns: list[str] | None = None):
     ``columns`` keeps only the summary fields a caller needs, which cuts the
     Arrow traffic back to the JVM.
     """
+    with_trough = columns is None or "trough_day" in columns
+
     def run(days, rules):
-        out = kernel.segment_stats(days, rules, windows)
+        out = kernel.segment_stats(days, rules, windows, with_trough)
         return out if columns is None else out[columns]
 
     return run

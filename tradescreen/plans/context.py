@@ -23,6 +23,19 @@ from tradescreen.sources import lists
 from tradescreen.sources.tables import SCHEMAS, Tables, table_path
 
 
+def code_version() -> str:
+    """A short hash of this package's source, so stages made by other code are not reused."""
+    import hashlib
+    import pathlib
+
+    h = hashlib.sha1()
+    root = pathlib.Path(__file__).resolve().parents[1]
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 class ScreenContext:
     """Raw tables of a folder and the derived bars, lists and rule grid.
 
@@ -41,8 +54,9 @@ class ScreenContext:
 
     @cached_property
     def stage_root(self) -> str:
+        """Stage folder keyed by the inputs and by the code that derives the stages."""
         key = storage.fingerprint(self.spark, [table_path(self.data_dir, n) for n in sorted(SCHEMAS)])
-        return storage.job_dir(self.spark, "stages", key)
+        return storage.job_dir(self.spark, "stages", f"{key}-{code_version()}")
 
     def _stored(self, name: str, build):
         if not self.store_stages:
