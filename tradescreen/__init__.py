@@ -7,4 +7,11 @@ look-back period with their later results, once or as a walk-forward study.
 Every step is a DataFrame transformation; nothing is looped over on the driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python workers get the package's functions whole, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "storage"]

@@ -2,22 +2,25 @@
 
 Stored stages, streaming checkpoints and resumable runs must live on storage all
 executors share, so the root is read from the session (``spark.checkpoint.dir``
-or the SparkContext checkpoint dir). Jobs never fall back to a machine-local
-temporary folder.
+or the SparkContext checkpoint dir). Only a local session, whose one machine
+shares every folder with itself, gets a temporary folder when it names none.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session, or an error when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the session, or an error when a cluster session names none."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and context.master.split("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradescreen-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
