@@ -103,10 +103,9 @@ def suspect_clusters(sets: DataFrame, similarity: float, recall: float) -> DataF
         leaves = small if leaves is None else leaves.unionByName(small)
         if large.isEmpty():
             break
-        nodes = nodes.join(large, "node")
-        sizes, nodes = nodes.select("node", "doc_id", "n_shingles", "bytes", "count"), nodes.drop("count")
+        nodes = stored(nodes.join(large, "node"), "nodes")
     else:
-        leaves = leaves.unionByName(_block_pairs(sizes))
+        leaves = leaves.unionByName(_block_pairs(nodes))
     found = (leaves.select("node", "doc_id", "n_shingles", "bytes").repartition("node").sortWithinPartitions("node")
              .mapInArrow(_compare_nodes(similarity), "cluster long, doc_id long"))
     return stored(found.distinct(), "suspects")
@@ -184,7 +183,8 @@ def _compare_nodes(similarity: float):
 def confirmed_links(docs: DataFrame, clusters: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that join up, per cluster, the documents whose full sets are similar enough.
 
-    A cluster gets just the links that hold its groups together, not all pairs.
+    Of each group inside a cluster, every document is linked to the smallest id
+    alone, so that clusters found in several trees give the same links.
     """
     texts = join_ids(docs.select(F.col("doc_id").cast("long"), "text"), clusters, "left_semi")
 
@@ -201,9 +201,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, shingle_words: int, si
             cluster, doc = table.column(0).to_numpy(), table.column(1).to_numpy()
             held = [np.frombuffer(x, np.uint64) for x in table.column(2).to_pylist()]
             edges = np.flatnonzero(np.diff(cluster)) + 1
-            pairs = [(doc[i + a], doc[i + b]) for i, j in zip([0, *edges], [*edges, len(doc)])
-                     for a, b in spanning_links(held[i:j], percent)]
-            a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+            pairs = [group_links(doc[i:j], held[i:j], percent) for i, j in zip([0, *edges], [*edges, len(doc)])]
+            a, b = np.concatenate(pairs, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return (clusters.join(texts.mapInArrow(full_sets, "doc_id long, shingles binary"), "doc_id")
@@ -211,17 +210,18 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, shingle_words: int, si
             .mapInArrow(link, "a long, b long"))
 
 
-def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect each group of similar sets: a breadth-first search over exact similarities.
+def group_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Two rows: the members of each group of similar sets, and the group's smallest id for each.
 
-    Each set reached is compared with all sets not yet reached, so groups that
-    hang together need few comparisons.
+    Groups are found by a search over exact similarities. Each set reached is
+    compared with all sets not yet reached, so groups that hang together need
+    few comparisons.
     """
     sizes = np.array([len(s) for s in sets])
     values, where = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
     starts = np.cumsum(sizes) - sizes
-    links, left, queue = [], np.ones(len(sets), bool), []
+    group, left, queue = np.arange(len(sets)), np.ones(len(sets), bool), []
     open_where, open_owner = where, owner
     member = np.zeros(len(values), bool)
     while left.any():
@@ -238,9 +238,12 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
         member[own] = False
         reached = np.flatnonzero(left & (100 * both >= percent * (sizes + sizes[at] - both)))
         left[reached] = False
-        links += [(at, int(x)) for x in reached]
+        group[reached] = group[at]
         queue += reached.tolist()
-    return links
+    smallest = np.full(len(sets), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, group, ids)
+    other = ids != smallest[group]
+    return np.stack([ids[other], smallest[group][other]])
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
