@@ -25,9 +25,9 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIECES_HELD = 400_000
+PIECES_HELD = 150_000
 """Distinct pieces of text kept with their tokens; the store starts anew beyond it."""
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 8_000_000
 """Text whose new words are encoded together."""
 LATIN_WORDS = re.compile(
     "'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
