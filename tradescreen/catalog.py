@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradescreen import storage
 from tradescreen.operators import bars as bars_ops
 from tradescreen.operators import grid as grid_ops
 from tradescreen.operators import returns as ret
@@ -40,7 +41,10 @@ def _ctx(spark: SparkSession, data_dir: str) -> ScreenContext:
 # ---- bars and lists ---------------------------------------------------------------------------
 
 def merge_bar_feed(spark, data_dir):
-    return _ctx(spark, data_dir).bars
+    """Current bars, written per symbol; invalid deliveries go to the ``bar_quarantine`` output."""
+    c = _ctx(spark, data_dir)
+    c.publish(bars_ops.quarantined_rows(c.feed), "bar_quarantine")
+    return c.publish(c.bars.repartition("symbol").sortWithinPartitions("symbol", "bar_date"), "bars", partition=("symbol",))
 
 
 def daily_pct_change(spark, data_dir):
@@ -108,7 +112,8 @@ def rsi_values_all(spark, data_dir):
 def build_indicator_panel(spark, data_dir):
     c = _ctx(spark, data_dir)
     symbols = c.universe.where("in_indicator").select("symbol")
-    return indicator_panel(c.bars, symbols, PANEL_PERIODS)
+    panel = indicator_panel(c.bars, symbols, PANEL_PERIODS)
+    return c.publish(panel.repartition("symbol"), "indicator_panels", partition=("symbol",))
 
 
 # ---- rule tables ------------------------------------------------------------------------------
@@ -119,7 +124,10 @@ def branch_grid(spark, data_dir):
 
 
 def generate_branch_grid(spark, data_dir):
-    return _ctx(spark, data_dir).grid
+    """The rule grid; its rule ids become the current ``rule_list``, one per line."""
+    c = _ctx(spark, data_dir)
+    c.publish(c.grid.select("branch"), "rule_list", "text")
+    return c.grid
 
 
 def decode_rule_ids(spark, data_dir):
@@ -144,11 +152,16 @@ def _grid_monthly(c: ScreenContext, rules: DataFrame | None = None, series: Data
 
 
 def evaluate_grid(spark, data_dir):
-    return _ctx(spark, data_dir).monthly
+    """Monthly metrics of the grid, written by year."""
+    c = _ctx(spark, data_dir)
+    by_year = c.monthly.withColumn("year", F.year("month")).sortWithinPartitions("year", "branch", "month")
+    return c.publish(by_year, "monthly_metrics", partition=("year",)).drop("year")
 
 
 def evaluate_rule_list(spark, data_dir):
+    """Monthly metrics of submitted rules; lines that are no valid rule go to the ``rejected_rules`` output."""
     c = _ctx(spark, data_dir)
+    c.publish(grid_ops.rejected_rules(c.decoded_rules), "rejected_rules")
     rules = grid_ops.valid_rules(c.decoded_rules)
     return _grid_monthly(c, rules, c.series(rules))
 
@@ -227,17 +240,22 @@ def monthly_matrix(spark, data_dir, n: int = 10):
 # ---- selection --------------------------------------------------------------------------------
 
 def back_forward_selection(spark, data_dir):
-    monthly = evaluate_grid(spark, data_dir)
-    return sel.back_forward_selection(monthly, BACK, FORWARD, TOP_N, MIN_CAGR, MIN_DAYS_IN_MARKET)
+    """Selection report, also written as CSV under a name that gives its periods and limits."""
+    c = _ctx(spark, data_dir)
+    report = storage.stored(
+        sel.back_forward_selection(c.monthly, BACK, FORWARD, TOP_N, MIN_CAGR, MIN_DAYS_IN_MARKET), "selection")
+    name = "_".join(map(str, ("selection", *BACK, *FORWARD, TOP_N, MIN_CAGR, MIN_DAYS_IN_MARKET)))
+    c.publish(report.coalesce(1), name, "csv")
+    return report
 
 
 def period_metrics(spark, data_dir):
-    monthly = evaluate_grid(spark, data_dir)
+    monthly = _ctx(spark, data_dir).monthly
     return sel.period_metrics(monthly, *sel.month_range(*BACK))
 
 
 def compound_selection(spark, data_dir):
-    return sel.compound_selection(evaluate_grid(spark, data_dir), COMPOUND_BACK, COMPOUND_FORWARD, COMPOUND_TOP_N)
+    return sel.compound_selection(_ctx(spark, data_dir).monthly, COMPOUND_BACK, COMPOUND_FORWARD, COMPOUND_TOP_N)
 
 
 def period_compound(spark, data_dir):
@@ -288,8 +306,11 @@ AS_OF = dt.datetime(2025, 1, 2, 15, 0, 0)
 
 
 def parse_price_payloads(spark, data_dir):
-    from tradescreen.sources.payloads import parse_price_payloads as parse
-    return parse(_ctx(spark, data_dir).tables.price_payloads)
+    """Price rows of landed responses; those that yield none go to the ``rejected_payloads`` output."""
+    from tradescreen.sources.payloads import parse_price_payloads as parse, rejected_payloads as rejected
+    c = _ctx(spark, data_dir)
+    c.publish(rejected(c.tables.price_payloads), "rejected_payloads")
+    return parse(c.tables.price_payloads)
 
 
 def rejected_payloads(spark, data_dir):
@@ -305,8 +326,8 @@ def stale_symbols(spark, data_dir):
 
 def upsert_refresh_log(spark, data_dir):
     from tradescreen.operators.refresh import load_times, upsert_refresh_log as upsert
-    t = _ctx(spark, data_dir).tables
-    return upsert(t.refresh_log, load_times(t.price_payloads))
+    c = _ctx(spark, data_dir)
+    return c.publish(upsert(c.tables.refresh_log, load_times(c.tables.price_payloads)), "refresh_log")
 
 
 # ---- walk-forward -----------------------------------------------------------------------------
@@ -369,7 +390,8 @@ def walk_forward(spark, data_dir):
     c = _ctx(spark, data_dir)
     anchors = _geometric_anchors()
     detail = wf.walk_forward_detail(c.grid_series, c.grid, anchors, "geometric", 10.0, 100)
-    return wf.walk_forward_summary(detail, anchors)
+    detail = c.publish(detail, "walk_forward_detail", partition=("period",))
+    return c.publish(wf.walk_forward_summary(detail, anchors), "walk_forward_summary")
 
 
 def walk_forward_month_end(spark, data_dir):
@@ -412,7 +434,6 @@ def walk_forward_calendar(spark, data_dir):
 
 def refresh_prices(spark, data_dir, job_dir: str | None = None):
     """Refresh job into a new job folder under the shared storage root (or ``job_dir``)."""
-    from tradescreen import storage
     from tradescreen.plans.refresh_job import run_refresh
 
     t = _ctx(spark, data_dir).tables
@@ -422,7 +443,6 @@ def refresh_prices(spark, data_dir, job_dir: str | None = None):
 
 def end_to_end_screen(spark, data_dir, job_dir: str | None = None):
     """Raw deliveries to the selection report, each stage stored and reused on restart."""
-    from tradescreen import storage
     from tradescreen.plans.screen_job import run_screen
 
     job_dir = job_dir or storage.fresh_dir(spark, "end_to_end_screen")
@@ -431,7 +451,6 @@ def end_to_end_screen(spark, data_dir, job_dir: str | None = None):
 
 def stored_returns_round_trip(spark, data_dir, year: int = 2021, job_dir: str | None = None):
     """Store the daily factors by year and month, then read back one year with partition pruning."""
-    from tradescreen import storage
     from tradescreen.sources import files
 
     from tradescreen.operators.signals import grid_daily_returns_by_month
@@ -454,7 +473,6 @@ def export_indicator_panel(spark, data_dir, path: str):
 
 def indicator_panel_round_trip(spark, data_dir, job_dir: str | None = None):
     """Export the wide panel, read it back with declared types and unpivot the RSI columns."""
-    from tradescreen import storage
     from tradescreen.sources import files
 
     path = f"{job_dir or storage.fresh_dir(spark, 'indicator_panel')}/panel"
@@ -464,7 +482,6 @@ def indicator_panel_round_trip(spark, data_dir, job_dir: str | None = None):
 
 def resume_grid_evaluation(spark, data_dir, job_dir: str | None = None, stop_after: int | None = None):
     """Grid evaluation committed per batch of rules; call again with the same folder to resume."""
-    from tradescreen import storage
     from tradescreen.plans.resumable import evaluate_grid_in_batches
 
     root = job_dir or storage.fresh_dir(spark, "grid_evaluation")
@@ -473,7 +490,6 @@ def resume_grid_evaluation(spark, data_dir, job_dir: str | None = None, stop_aft
 
 def resume_walk_forward(spark, data_dir, job_dir: str | None = None, stop_after: int | None = None):
     """Walk-forward committed per batch of anchors; call again with the same folder to resume."""
-    from tradescreen import storage
     from tradescreen.plans.resumable import walk_forward_in_batches
 
     root = job_dir or storage.fresh_dir(spark, "walk_forward")
@@ -485,7 +501,6 @@ def resume_walk_forward(spark, data_dir, job_dir: str | None = None, stop_after:
 # ---- streaming --------------------------------------------------------------------------------
 
 def _stream_dir(spark, name: str, job_dir: str | None) -> str:
-    from tradescreen import storage
     return job_dir or storage.fresh_dir(spark, name)
 
 

@@ -66,10 +66,9 @@ def refresh_bars(watchlists: DataFrame, refresh_log: DataFrame, payloads: DataFr
             .select("symbol", "date", "w.open", "w.high", "w.low", "w.close", "w.volume", "w.payload_id"))
 
 
-def loaded_symbols(bars: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Load times of the symbols that received bars in a refresh."""
-    got = bars.select(F.lower("symbol").alias("symbol")).distinct()
-    return load_times(payloads).join(got, "symbol", "left_semi")
+def loaded_symbols(bars: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The symbols that received bars in a refresh, loaded at the time of the refresh."""
+    return bars.select(F.lower("symbol").alias("symbol")).distinct().withColumn("loaded", F.lit(as_of).cast("timestamp_ntz"))
 
 
 # ---- expected-result SQL (DuckDB, raw tables as views) used to test the queries above --------------

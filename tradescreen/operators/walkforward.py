@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradescreen import storage
 from tradescreen.operators import returns as ret
 from tradescreen.operators.signals import SERIES_KEY
 
@@ -130,6 +131,7 @@ def walk_forward_detail(days: DataFrame, rules: DataFrame, anchors: list[Anchor]
     chosen = (back.where(F.col("cagr") >= min_cagr)
               .withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= top_n)
               .select("idx", "branch", F.col("cagr").alias("cagr_back"), F.col("romad").alias("romad_back")))
+    chosen = storage.stored(chosen, "chosen_rules")  # used twice below; the back window is costly
     fwd_rules = pool.join(chosen.select("branch").distinct(), "branch", "left_semi")
     fwd = (window_metrics(days, fwd_rules, anchors, "forward", profile)
            .select("idx", "branch", F.col("cagr").alias("cagr_forward"), F.col("romad").alias("romad_forward")))

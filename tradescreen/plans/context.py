@@ -5,6 +5,7 @@ Built lazily from one data folder; nothing runs until a query is evaluated.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,6 @@ from tradescreen.sources.tables import SCHEMAS, Tables, table_path
 
 def code_version() -> str:
     """A short hash of this package's source, so stages made by other code are not reused."""
-    import hashlib
     import pathlib
 
     h = hashlib.sha1()
@@ -58,6 +58,17 @@ class ScreenContext:
         key = storage.fingerprint(self.spark, [table_path(self.data_dir, n) for n in sorted(SCHEMAS)])
         return storage.job_dir(self.spark, "stages", f"{key}-{code_version()}")
 
+    def publish(self, df: DataFrame, name: str, fmt: str = "parquet", partition: tuple[str, ...] = ()) -> DataFrame:
+        """Write a job's output as the current version of ``name`` for this data folder.
+
+        Returns the rows as written where the format keeps their types, else ``df``.
+        """
+        folder = hashlib.sha1(self.data_dir.encode()).hexdigest()[:12]
+        path = storage.publish_table(df, storage.job_dir(self.spark, "outputs", folder, name), fmt, partition)
+        if fmt != "parquet":
+            return df
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
     def _stored(self, name: str, build):
         if not self.store_stages:
             return build()

@@ -49,6 +49,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -101,7 +106,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def publish_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder on shared storage and read back.
+
+    Cuts the lineage, so that what follows never computes it again, and
+    survives the loss of executors.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish_table(df: DataFrame, path: str, fmt: str = "parquet", partition: tuple[str, ...] = ()) -> str:
     """Write ``df`` to a new version folder under ``path`` and then point ``path/_CURRENT`` at it.
 
     Readers that go through :func:`read_published` see either the old or the new
@@ -109,7 +125,8 @@ def publish_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex[:16]}"
-    df.write.mode("overwrite").format(fmt).save(f"{path}/{version}")
+    writer = df.write.format(fmt).partitionBy(*partition)
+    (writer.option("header", True) if fmt == "csv" else writer).save(f"{path}/{version}")
     write_text(spark, f"{path}/_CURRENT", version)
     return f"{path}/{version}"
 
@@ -121,14 +138,6 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return spark.read.format(fmt).load(f"{path}/{version.strip()}")
 
 
-def checkpoint_lineage(df: DataFrame) -> DataFrame:
-    """Cut a long lineage with a reliable checkpoint in the shared checkpoint dir."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
-    return df.checkpoint(eager=True)
-
-
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of the paths with their sizes and modification times.
 

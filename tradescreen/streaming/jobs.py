@@ -13,18 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradescreen import storage
 from tradescreen.functions.columns import lower_symbol
 from tradescreen.operators.bars import with_validity
 from tradescreen.sources.payloads import parse_price_payloads, rejected_payloads
-from tradescreen.sources.tables import SCHEMAS
+from tradescreen.sources.tables import SCHEMAS, table_path
 
 WINNER_FIELDS = ["fetched_at", "fetch_id", "open", "high", "low", "adj_close", "volume"]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A raw table folder read as a stream of arriving files."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+    """A raw table read as a stream of arriving files: a folder of part files, or one file."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    path = table_path(data_dir, name)
+    if storage.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _batch_sink(path: str, partition: str | None = None):
@@ -42,10 +46,9 @@ def _run(query) -> None:
 
 def _latest(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
     """The last emitted version of every key in a folder of per-batch outputs."""
-    try:
-        changes = spark.read.schema(schema + ", batch_id long").parquet(path)
-    except Exception:
+    if not storage.exists(spark, path):  # no batch has been written yet
         return spark.createDataFrame([], schema)
+    changes = spark.read.schema(schema + ", batch_id long").parquet(path)
     w = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
     return changes.withColumn("rn", F.row_number().over(w)).where("rn = 1").drop("rn", "batch_id")
 
@@ -87,14 +90,8 @@ PRICE_ROWS_SCHEMA = ("payload_id bigint, symbol string, date date, open double,
                      "close double, volume bigint, requested_at timestamp_ntz")
 
 
-def run_payload_ingest(spark: SparkSession, data_dir: str, job_dir: str, dedupe_delay: str = "30 days") -> None:
-    """Parse arriving responses; a response landed twice is parsed once."""
-    # watermarks need a zoned timestamp; the naive landing time is read as UTC for it
-    once = (stream_table(spark, data_dir, "price_payloads")
-            .withColumn("landed", F.to_utc_timestamp(F.col("requested_at").cast("timestamp"), "UTC"))
-            .withWatermark("landed", dedupe_delay)
-            .dropDuplicates(["payload_id", "landed"])
-            .drop("landed"))
+def run_payload_ingest(spark: SparkSession, data_dir: str, job_dir: str) -> None:
+    """Parse arriving responses, however late; readers keep one row per response and date."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -102,7 +99,7 @@ def run_payload_ingest(spark: SparkSession, data_dir: str, job_dir: str, dedupe_
         _batch_sink(f"{job_dir}/quarantine")(rejected_payloads(df), batch_id)
         df.unpersist()
 
-    q = (once.writeStream.option("checkpointLocation", f"{job_dir}/_checkpoints/payloads")
+    q = (stream_table(spark, data_dir, "price_payloads").writeStream.option("checkpointLocation", f"{job_dir}/_checkpoints/payloads")
          .foreachBatch(write).trigger(availableNow=True).start())
     _run(q)
 
