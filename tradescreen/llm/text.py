@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescreen import storage
+from tradescreen.storage import stored
 
 ARROW_ROWS = 1000
 """Rows per Arrow batch sent to Python: some texts are very long, so batches hold few rows."""
@@ -41,16 +41,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder on shared storage and read back.
-
-    Cuts the lineage, and survives the loss of executors.
-    """
-    path = storage.fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """``docs`` with (``left_semi``) or without (``left_anti``) the rows whose ``doc_id`` is in ``ids``.
 
