@@ -46,6 +46,9 @@ def test_near_duplicates_match_all_pairs(texts, monkeypatch, node_size):
             for _ in range(edits):
                 copy[pick.randrange(60)] = "edited"
             rows.append(" ".join(copy))
+    large = sentence(pick, 60)  # a group that outgrows small nodes, with copies on both sides of the threshold
+    for i in range(60):
+        rows.append(" ".join([*large[:i], *["edited"] * (i % 9), *large[i + i % 9:]]))
     expected, sizes = groups_of(rows, 2)
     found = {row.doc_id: row for row in near_dedup.near_duplicate_groups(texts(rows), 2).collect()}
     assert [found[i].component_id for i in range(len(rows))] == expected

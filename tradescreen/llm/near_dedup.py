@@ -15,6 +15,10 @@ until the target recall is met.
 Comparisons inside a node use one-byte copies of the tokens and keep any pair
 that could be similar. What remains are small clusters of suspects, whose full
 shingle sets are then compared exactly.
+
+Large groups of near copies would stay together in every tree. They are joined
+up first, around one document each, and the trees then look only for pairs that
+are not yet in the same group.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ NODE_SIZE = 1024
 """Largest node whose documents are compared with each other at once."""
 MAX_DEPTH = 4
 """Levels after which a node that is still large is compared block by block."""
+HUB_TOKENS = 3
+"""Token positions by which large groups are recognised before the trees."""
+BROADCAST_HUBS = 100_000
+"""Most hubs (30 MB) that are sent to all executors; more are joined by a shuffle."""
 SIGNATURE = "doc_id long, n_shingles long, class_hi long, class_lo long, tokens array<int>, bytes binary"
 
 
@@ -77,6 +85,33 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURE)
 
 
+def _least_alike(similarity: float) -> int:
+    """Equal tokens of two sets that may be similar: five standard deviations below the mean at the threshold."""
+    return math.floor(TOKENS * similarity - 5 * math.sqrt(TOKENS * similarity * (1 - similarity)))
+
+
+def hub_clusters(sets: DataFrame, similarity: float) -> DataFrame:
+    """Clusters ``cluster``, ``doc_id``, ``label`` that cover large groups with a number of rows in proportion to their size.
+
+    Documents that share a token with more than ``NODE_SIZE`` others are dealt
+    into clusters of bounded size. The token's smallest document, the hub, is in
+    each of them and ties them together. Documents unlike the hub are left out.
+    Nothing is known of any group yet, so the labels are the documents' ids.
+    """
+    keys = F.explode(F.array(*[F.xxhash64(F.lit(k), F.get("tokens", F.lit(k))) for k in range(HUB_TOKENS)]))
+    keyed = sets.select("doc_id", "tokens", keys.alias("key"))
+    large = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size")).where(F.col("size") > NODE_SIZE)
+    hubs = stored(large.join(sets.select(F.col("doc_id").alias("hub"), F.col("tokens").alias("hub_tokens")), "hub")
+                  .withColumn("blocks", F.ceil(F.col("size") / (NODE_SIZE // 2)).cast("int")), "hubs")
+    equal = F.size(F.filter(F.zip_with("tokens", "hub_tokens", lambda a, b: a == b), lambda same: same))
+    members = (keyed.join(F.broadcast(hubs) if hubs.count() <= BROADCAST_HUBS else hubs, "key")
+               .where((equal >= _least_alike(similarity)) & (F.col("doc_id") != F.col("hub")))
+               .select("key", F.pmod(F.xxhash64("key", "doc_id"), F.col("blocks")).cast("int").alias("block"), "doc_id"))
+    centres = hubs.select("key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("hub").alias("doc_id"))
+    return stored(members.union(centres).select(
+        F.xxhash64("key", "block").alias("cluster"), "doc_id", F.col("doc_id").alias("label")), "hub_clusters")
+
+
 def _children(nodes: DataFrame, similarity: float) -> DataFrame:
     """One row per document and chosen child: every node picks one token position, and at times a second."""
     def child(salt: int):
@@ -85,13 +120,15 @@ def _children(nodes: DataFrame, similarity: float) -> DataFrame:
 
     more = F.pmod(F.xxhash64("node", F.lit(0)), F.lit(1000)) < int(1000 * (1 / similarity - 1))
     chosen = F.when(more, F.array_distinct(F.array(child(1), child(2)))).otherwise(F.array(child(1)))
-    return nodes.select("doc_id", "n_shingles", "bytes", "tokens", F.explode(chosen).alias("node"))
+    return nodes.select("doc_id", "n_shingles", "bytes", "label", "tokens", F.explode(chosen).alias("node"))
 
 
 def suspect_clusters(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Clusters of documents that may be similar: rows ``cluster``, ``doc_id``.
+    """Clusters of documents that may be similar: rows ``cluster``, ``doc_id``, ``label``.
 
-    ``sets`` has one row per distinct set, as :func:`signatures` returns them.
+    ``sets`` has one row per distinct set, as :func:`signatures` returns them,
+    and its ``label``. Documents with the same label are known to be in the same
+    group and are not compared.
     """
     trees = F.explode(F.sequence(F.lit(1), F.lit(trees_for(recall, similarity))))
     nodes = sets.withColumn("tree", trees).withColumn("node", F.xxhash64("tree")).drop("tree")
@@ -106,21 +143,31 @@ def suspect_clusters(sets: DataFrame, similarity: float, recall: float) -> DataF
         nodes = stored(nodes.join(large, "node"), "nodes")
     else:
         leaves = leaves.unionByName(_block_pairs(nodes))
-    found = (leaves.select("node", "doc_id", "n_shingles", "bytes").repartition("node").sortWithinPartitions("node")
-             .mapInArrow(_compare_nodes(similarity), "cluster long, doc_id long"))
+    found = (leaves.select("node", "doc_id", "n_shingles", "bytes", "label").repartition("node").sortWithinPartitions("node")
+             .mapInArrow(_compare_nodes(similarity), "cluster long, doc_id long, label long"))
     return stored(found.distinct(), "suspects")
 
 
 def _block_pairs(nodes: DataFrame) -> DataFrame:
-    """Split nodes that stay large into blocks, and make one node of every two blocks.
+    """Split nodes that stay large into blocks, and make nodes of two blocks each.
 
-    Every two documents of the old node meet in some new node of bounded size.
+    Every two documents of the old node that differ in their label meet in some
+    new node of bounded size. Documents of the node's most frequent label have
+    blocks of their own, which are paired with the other blocks alone: a large
+    group that is known already is not compared with itself.
     """
-    blocks = F.ceil(F.col("count") / F.lit(NODE_SIZE // 2)).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    return (nodes.withColumn("own", own).withColumn("other", other)
-            .select("doc_id", "n_shingles", "bytes",
+    labels = nodes.groupBy("node", "label").agg(F.count("*").alias("held"))
+    main = (labels.groupBy("node").agg(F.max_by("label", "held").alias("main"), F.max("held").alias("held"),
+                                       F.sum("held").alias("size"))
+            .where(F.col("size") > F.col("held"))
+            .select("node", "main", F.ceil(F.col("held") / (NODE_SIZE // 2)).cast("int").alias("main_blocks"),
+                    F.ceil((F.col("size") - F.col("held")) / (NODE_SIZE // 2)).cast("int").alias("blocks")))
+    is_main, place = F.col("label") == F.col("main"), F.xxhash64("doc_id")
+    own = F.when(is_main, F.pmod(place, "main_blocks")).otherwise(F.col("main_blocks") + F.pmod(place, "blocks")).cast("int")
+    first = F.when(is_main, F.col("main_blocks")).otherwise(0)
+    other = F.explode(F.sequence(first, F.col("main_blocks") + F.col("blocks") - 1))
+    return (nodes.join(main, "node").withColumn("own", own).withColumn("other", other)
+            .select("doc_id", "n_shingles", "bytes", "label",
                     F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
 
 
@@ -144,13 +191,13 @@ def _runs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
 
 def _compare_nodes(similarity: float):
     """Compare all documents of each node by their token bytes; give the clusters of possible matches."""
-    # five standard deviations below what a pair at the threshold shows on average
-    least = math.floor(TOKENS * similarity - 5 * math.sqrt(TOKENS * similarity * (1 - similarity)))
+    least = _least_alike(similarity)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, 8 * NODE_SIZE):
             node, doc, size = (table.column(k).to_numpy() for k in range(3))
             tokens = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint8).reshape(-1, TOKENS)
+            known = table.column(4).to_numpy()
             label = np.arange(len(node))
             found = []
             near = np.arange(len(node))
@@ -158,8 +205,9 @@ def _compare_nodes(similarity: float):
             while len(near):
                 near = near[near + step < len(node)]
                 near = near[node[near] == node[near + step]]
-                a, b = size[near], size[near + step]
-                fits = near[np.minimum(a, b) >= similarity * np.maximum(a, b)]
+                new = near[known[near] != known[near + step]]
+                a, b = size[new], size[new + step]
+                fits = new[np.minimum(a, b) >= similarity * np.maximum(a, b)]
                 alike = fits[(tokens[fits] == tokens[fits + step]).sum(axis=1) >= least]
                 found.append(np.stack([alike, alike + step]))
                 step += 1
@@ -174,17 +222,17 @@ def _compare_nodes(similarity: float):
             rows = np.unique(np.concatenate([a, b]))
             name = np.zeros(len(node), np.uint64)
             np.add.at(name, label[rows], mix(doc[rows].astype(np.uint64) * M1))
-            yield pa.RecordBatch.from_arrays([pa.array(name[label[rows]].view(np.int64)), pa.array(doc[rows])],
-                                             ["cluster", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(name[label[rows]].view(np.int64)), pa.array(doc[rows]),
+                                              pa.array(known[rows])], ["cluster", "doc_id", "label"])
 
     return compare
 
 
 def confirmed_links(docs: DataFrame, clusters: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` that join up, per cluster, the documents whose full sets are similar enough.
+    """Links ``a``, ``b`` that join up the labels of documents whose full sets are similar enough.
 
-    Of each group inside a cluster, every document is linked to the smallest id
-    alone, so that clusters found in several trees give the same links.
+    Of each group inside a cluster, every label is linked to the smallest one
+    alone, and once. Documents known to be in the same group give no links.
     """
     texts = join_ids(docs.select(F.col("doc_id").cast("long"), "text"), clusters, "left_semi")
 
@@ -198,20 +246,20 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, shingle_words: int, si
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, 1):
-            cluster, doc = table.column(0).to_numpy(), table.column(1).to_numpy()
+            cluster, label = table.column(0).to_numpy(), table.column(1).to_numpy()
             held = [np.frombuffer(x, np.uint64) for x in table.column(2).to_pylist()]
             edges = np.flatnonzero(np.diff(cluster)) + 1
-            pairs = [group_links(doc[i:j], held[i:j], percent) for i, j in zip([0, *edges], [*edges, len(doc)])]
-            a, b = np.concatenate(pairs, axis=1)
+            pairs = [group_links(label[i:j], held[i:j], percent) for i, j in zip([0, *edges], [*edges, len(label)])]
+            a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return (clusters.join(texts.mapInArrow(full_sets, "doc_id long, shingles binary"), "doc_id")
-            .select("cluster", "doc_id", "shingles").repartition("cluster").sortWithinPartitions("cluster")
+            .select("cluster", "label", "shingles").repartition("cluster").sortWithinPartitions("cluster")
             .mapInArrow(link, "a long, b long"))
 
 
 def group_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Two rows: the members of each group of similar sets, and the group's smallest id for each.
+    """Two rows: the ids of each group of similar sets, and the group's smallest id for each.
 
     Groups are found by a search over exact similarities. Each set reached is
     compared with all sets not yet reached, so groups that hang together need
@@ -262,8 +310,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     classes = signed.where("n_shingles > 0").groupBy(*identity).agg(
         F.min("doc_id").alias("first"), F.min_by(F.struct("tokens", "bytes"), "doc_id").alias("sign"))
     sets = stored(classes.select(F.col("first").alias("doc_id"), *identity, "sign.*"), "classes")
-    clusters = suspect_clusters(sets, similarity, recall)
-    groups = connected_components(confirmed_links(docs, clusters, shingle_words, similarity))
+    large = connected_components(confirmed_links(docs, hub_clusters(sets, similarity), shingle_words, similarity))
+    labelled = sets.join(large.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "label", F.coalesce("component_id", "doc_id")).drop("component_id")
+    clusters = suspect_clusters(stored(labelled, "labelled"), similarity, recall)
+    links = confirmed_links(docs, clusters, shingle_words, similarity).union(large.toDF("a", "b"))
+    groups = connected_components(links)
     named = (sets.select(*identity, F.col("doc_id").alias("first"))
              .join(groups.withColumnRenamed("id", "first"), "first", "left")
              .select(*identity, F.coalesce("component_id", "first").alias("component_id")))
