@@ -69,9 +69,15 @@ def test_rules_match_brute_force(spark, ctx):
     series = ctx.series(rules)
     daily = daily_returns(series, rules).toPandas()
     stats = ret.monthly_metrics(ret.month_stats(series, rules)).toPandas()
+    counts = ret.signal_counts(series, rules).toPandas().set_index("branch")
+    breadth = ret.signal_breadth(series, rules).toPandas().set_index("date").rules
+    assert breadth.to_dict() == daily.groupby("date").condition_met.sum().to_dict()
     checked = 0
     for rule in rules.collect():
         want = brute_force(bars, rule)
+        met = list(want.condition_met)
+        entries = sum(today > yesterday for yesterday, today in zip([0, *met], met))
+        assert tuple(counts.loc[rule.branch, ["days", "signal_days", "entries"]]) == (len(met), sum(met), entries)
         got = daily[daily.branch == rule.branch].sort_values("date").reset_index(drop=True)
         assert len(got) == len(want)
         assert list(got.condition_met) == list(want.condition_met)

@@ -18,7 +18,7 @@ from tradescreen.operators import grid as grid_ops
 from tradescreen.operators import returns as ret
 from tradescreen.operators import selection as sel
 from tradescreen.operators.rsi import indicator_panel, rsi_values
-from tradescreen.operators.signals import PAIR_KEY, daily_returns, pair_calendar, signal_counts
+from tradescreen.operators.signals import PAIR_KEY, daily_returns, pair_calendar
 from tradescreen.plans.context import ScreenContext
 
 # Study defaults.
@@ -174,7 +174,7 @@ def sample_grid_run(spark, data_dir, n: int = 1000):
 
 def rule_signal_counts(spark, data_dir):
     c = _ctx(spark, data_dir)
-    return signal_counts(c.grid_series, c.grid)
+    return ret.signal_counts(c.grid_series, c.grid)
 
 
 def equity_drawdown_curve(spark, data_dir):
@@ -293,11 +293,10 @@ def approx_monthly_return_quantiles(spark, data_dir):
 
 
 def approx_signal_breadth(spark, data_dir):
-    """Rules signalling per date. (branch, date) is unique in the daily returns, so counting
-    the signalling rows per date is the distinct count, exact at no extra cost."""
+    """Rules signalling per date. A rule has one row per date, so adding up the counts of all
+    signal series gives the distinct count, exact at no extra cost."""
     c = _ctx(spark, data_dir)
-    d = daily_returns(c.grid_series, c.grid)
-    return d.groupBy("date").agg(F.count_if(F.col("condition_met") == 1).alias("rules"))
+    return ret.signal_breadth(c.grid_series, c.grid)
 
 
 # ---- ingest and refresh -----------------------------------------------------------------------

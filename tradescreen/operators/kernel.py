@@ -227,6 +227,46 @@ def segment_stats(days: pd.DataFrame, rules: pd.DataFrame, windows=None, with_tr
     return out
 
 
+def _signal_inputs(days: pd.DataFrame, rules: pd.DataFrame):
+    """Per direction: the rules' places, their thresholds, and today's and yesterday's extremes.
+
+    "Highest value below t" is turned into "negated value above -t", so one test
+    serves both directions. Missing extremes are minus infinity: no signal.
+    """
+    below = (rules["direction"] == "<").to_numpy()
+    threshold = rules["threshold"].to_numpy(dtype=float)
+    for chosen, sign, extreme in ((~below, 1.0, "min"), (below, -1.0, "max")):
+        today, yesterday = (np.nan_to_num(sign * days[f"{when}_{extreme}"].to_numpy(dtype=float, na_value=np.nan), nan=-np.inf)
+                            for when in ("cur", "prev"))
+        yield chosen, sign * threshold[chosen], today, yesterday
+
+
+def signal_counts(days: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
+    """Per rule of a series: calendar rows, rows that signal, and entries (signals after a row without one).
+
+    A sorted list of the extremes answers every threshold by binary search, so
+    no rule is evaluated day by day.
+    """
+    def above(values, thresholds):
+        return len(values) - np.searchsorted(np.sort(values), thresholds, side="right")
+
+    signals, repeats = np.zeros((2, len(rules)), dtype=np.int64)
+    for chosen, threshold, today, yesterday in _signal_inputs(days, rules):
+        signals[chosen] = above(today, threshold)
+        repeats[chosen] = above(np.minimum(today, yesterday), threshold)
+    out = pd.DataFrame({"branch": rules["branch"], "days": len(days), "signal_days": signals, "entries": signals - repeats})
+    return out if len(days) else out[:0]
+
+
+def signal_breadth(days: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
+    """Per day of a series: how many of its rules signal."""
+    count = np.zeros(len(days), dtype=np.int64)
+    for _, threshold, today, _ in _signal_inputs(days, rules):
+        count += np.searchsorted(np.sort(threshold), today, side="left")
+    out = pd.DataFrame({"day": days["day"], "rules": count})
+    return out if len(rules) else out[:0]
+
+
 def equity_curve(days: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
     """Running equity, running peak and drawdown of every rule on every calendar day of the series."""
     if days.empty or rules.empty:

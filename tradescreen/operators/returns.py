@@ -33,10 +33,11 @@ def _buckets(days: DataFrame, rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     return d, r
 
 
-def _cogroup(days: DataFrame, rules: DataFrame, fn, schema: str) -> DataFrame:
+def _cogroup(days: DataFrame, rules: DataFrame, fn, schema: str,
+             fields: tuple[str, ...] = ("pct", "prev_min", "prev_max")) -> DataFrame:
     d, r = _buckets(days, rules)
     # toDF gives both sides fresh column identities: they descend from the same rule table
-    left = d.select(*GROUP_KEY, F.unix_date("bar_date").alias("day"), "pct", "prev_min", "prev_max")
+    left = d.select(*GROUP_KEY, F.unix_date("bar_date").alias("day"), *fields)
     left = left.toDF(*left.columns)
     right = r.select(*GROUP_KEY, "branch", "direction", F.col("threshold").cast("double").alias("threshold"))
     right = right.toDF(*right.columns)
@@ -114,6 +115,20 @@ def window_stats(days: DataFrame, rules: DataFrame, windows: list[tuple[int, obj
     return stats
 
 
+EXTREMES = ("cur_min", "cur_max", "prev_min", "prev_max")
+
+
+def signal_counts(days: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule: calendar rows, days with the condition met, and entries (first days of a run of signals)."""
+    return _cogroup(days, rules, kernel.signal_counts, "branch string, days long, signal_days long, entries long", EXTREMES)
+
+
+def signal_breadth(days: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per date: how many rules have their condition met."""
+    counts = _cogroup(days, rules, kernel.signal_breadth, "day int, rules long", EXTREMES)
+    return counts.groupBy(F.date_from_unix_date("day").alias("date")).agg(F.sum("rules").alias("rules"))
+
+
 def equity_curve(days: DataFrame, rules: DataFrame) -> DataFrame:
     """Running equity, peak and drawdown of every rule on every day of its calendar."""
     curve = _cogroup(days, rules, kernel.equity_curve, kernel.CURVE_SCHEMA)

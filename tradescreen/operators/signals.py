@@ -99,22 +99,6 @@ def daily_returns(days: DataFrame, rules: DataFrame) -> DataFrame:
                     factor.alias("trade_returns_day"))
 
 
-def signal_counts(days: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per rule: calendar rows, days with the condition met, and entries (0 -> 1 switches).
-
-    Yesterday's flag is the ``held`` flag of today, so an entry is a row that
-    meets the condition and is not held; no ordering pass over rule-days is needed.
-    """
-    r = rules.select(*SERIES_KEY, "branch", "direction", "threshold")
-    j = days.join(r, SERIES_KEY)
-    d, t = F.col("direction"), F.col("threshold")
-    met = condition(d, t, F.col("cur_min"), F.col("cur_max"))
-    held = condition(d, t, F.col("prev_min"), F.col("prev_max"))
-    return (j.groupBy("branch")
-            .agg(F.count("*").alias("days"), F.count_if(met).alias("signal_days"),
-                 F.count_if(met & ~held).alias("entries")))
-
-
 def grid_daily_returns_by_month(days: DataFrame, params: DataFrame) -> DataFrame:
     """Daily factors of a full grid, produced in (year, month) order for a partitioned write.
 
