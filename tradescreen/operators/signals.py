@@ -104,15 +104,16 @@ def grid_daily_returns_by_month(days: DataFrame, params: DataFrame) -> DataFrame
 
     In a full grid every series carries every (indicator, direction, threshold,
     days) combination, so the series days (one row per series and date) are
-    shuffled by month and sorted, and the parameter table (fixed size, a few
-    hundred rows at most) is broadcast. The join keeps the sorted order, so the
+    dealt out in ranges of month and series, so that several tasks share a large
+    month, and sorted. The parameter table (fixed size, a few hundred rows at
+    most) is broadcast. The join keeps the sorted order, so the
     writer partitions by year and month without sorting the rule-days.
     """
     from tradescreen.functions.rules import encode_branch
 
     n = compute_partitions(days.sparkSession)
     staged = (days.withColumn("year", F.year("bar_date")).withColumn("month", F.month("bar_date"))
-              .repartition(n, "year", "month").sortWithinPartitions("year", "month"))
+              .repartitionByRange(n, "year", "month", *SERIES_KEY).sortWithinPartitions("year", "month"))
     j = staged.join(F.broadcast(params), "days")
     d, t = F.col("direction"), F.col("threshold")
     met = condition(d, t, F.col("cur_min"), F.col("cur_max")).cast("int")
