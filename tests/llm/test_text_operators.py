@@ -96,6 +96,17 @@ def test_languages_are_told_apart(spark, texts):
     assert {row.lang_pred for row in language_id.identify_languages(texts(["abc"]), {}).collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_are_rejected(texts):
+    # random letters, made up for the test
+    pick = random.Random(6)
+    noise = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(2, 9))) for _ in range(words))
+             for words in (100, 250, 1000) for _ in range(10)]
+    prose = [" ".join(made_up_texts(lang, count, 9)) for lang in ("en", "de") for count in (1, 8, 30)]
+    dictionaries = {lang: " ".join(made_up_texts(lang, 200, 1)).lower().encode() for lang in ("en", "de")}
+    found = by_id(language_id.identify_languages(texts([*noise, *prose, "the " * 1000]), dictionaries))
+    assert [i for i in found if not found[i].rejected] == list(range(len(noise), len(noise) + len(prose) + 1))
+
+
 def test_quality_classifier_on_held_out_labels(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{data}/{name}.parquet") for name in ("documents", "labels"))

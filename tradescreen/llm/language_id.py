@@ -21,6 +21,9 @@ SHORT_BYTES, SHORT_LEVEL = 512, 12
 """Texts up to this length are compressed harder, since every byte counts there."""
 TELLING_BYTES = 64
 """Shorter texts say too little for a narrow margin to count against them."""
+LEAST_MARGIN = 0.025
+"""How much larger the runner-up's result must be, as a share of the best one. Random letters stay below it, as their
+compressed size hardly depends on the language. The margin grows with what a text says, so repeated words don't count."""
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
@@ -49,7 +52,7 @@ def language_dictionaries(docs: DataFrame, texts: int = SAMPLE_TEXTS, size: int
 class LanguageJudge:
     """Language, score and rejection of single texts."""
 
-    def __init__(self, dictionaries: dict[str, bytes], least_margin: int) -> None:
+    def __init__(self, dictionaries: dict[str, bytes], least_margin: float) -> None:
         self.names, self.least_margin = list(dictionaries), least_margin
         self.usual, self.fine = ([_coder(content, level) for content in dictionaries.values()]
                                  for level in (LEVEL, SHORT_LEVEL))
@@ -62,7 +65,7 @@ class LanguageJudge:
         coders = self.usual if len(data) > SHORT_BYTES else self.fine
         sizes = np.array([sum(len(coder.compress(chunk)) for chunk in chunks) for coder in coders])
         behind = sizes - sizes.min()
-        narrow = len(data) >= TELLING_BYTES and bool((behind < self.least_margin).sum() > 1)
+        narrow = len(data) >= TELLING_BYTES and bool((behind < max(1, self.least_margin * sizes.min())).sum() > 1)
         return self.names[int(np.argmin(sizes))], float(1 / np.exp(-behind / 2.0).sum()), narrow
 
 
@@ -72,15 +75,16 @@ def _coder(content: bytes, level: int) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=level, dict_data=dictionary, write_content_size=False)
 
 
-def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: int = 1) -> DataFrame:
+def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
     """Predict the language of every whole text.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns per row
     ``doc_id``, ``lang_pred``, ``score`` (0 to 1, from how far the other
-    languages are behind) and ``rejected``: true if the runner-up needs fewer
-    than ``least_margin`` bytes more, unless the text is shorter than ``TELLING_BYTES``. Ties go to the first name in the alphabet. Texts
-    that are null or have no letter get ``und``, score 0, and are rejected, as
-    are all texts when there are no dictionaries.
+    languages are behind) and ``rejected``: true if the runner-up's compressed
+    size is less than ``least_margin`` (a share) above the best one or equal to
+    it, unless the text is shorter than ``TELLING_BYTES``. Ties go to the first
+    name in the alphabet. Texts that are null or have no letter get ``und``,
+    score 0, and are rejected, as are all texts when there are no dictionaries.
     """
     sent = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
@@ -96,7 +100,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
         identify, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
-def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: int = 1) -> DataFrame:
+def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
     """The documents, with all their columns, that :func:`identify_languages` doesn't reject."""
     sent = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
