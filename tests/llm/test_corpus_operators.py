@@ -82,6 +82,19 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, texts):
     assert sorted(r.doc_id for r in left.collect()) == [0, 4, 5, 6, 7] and left.columns == ["doc_id", "text", "words", "node"]
 
 
+def test_benchmark_passages_are_found_wherever_words_are_replaced(spark, texts):
+    pick = random.Random(8)
+    places = [(size, range(first, size, 4)) for size in (16, 20, 30, 60) for first in range(4)]
+    places += [(size, pick.sample(range(size), size // 5)) for size in range(10, 31) for _ in range(8)]
+    places += [(10, (3, 6)), (15, (3, 7, 11)), (20, (3, 7, 11, 15))]
+    items = [sentence(pick, size) for size, _ in places]
+    rows = [" ".join("other" if k in replaced else word for k, word in enumerate(item))
+            for item, (_, replaced) in zip(items, places)]
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(texts(rows), benchmark).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(i, i) for i in range(len(items))]
+
+
 def test_elias_fano_holds_and_finds():
     numbers = np.random.default_rng(2)
     for count, bits in ((0, 8), (1, 3), (900, 12), (4000, 58)):

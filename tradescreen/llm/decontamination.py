@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tradescreen.llm.text import join_ids
 
-MASKS = ("1101101011", "1110010111", "1011111001")
-"""Positions of a run that a seed looks at (1) or ignores (0)."""
-SPAN = len(MASKS[0])
+MASKS = ("11101", "11000101", "1000100101", "1100001001")
+"""Positions of a run that a seed looks at (1) or ignores (0). Together they hit every passage of ten words or more with
+up to a fifth of its words replaced, wherever these are, and every one with each fourth word replaced."""
+SHORTEST, SPAN = min(map(len, MASKS)), max(map(len, MASKS))
 MARGIN = 16
 """Words compared on either side of a hit."""
 PART_WORDS = 256
@@ -39,15 +40,17 @@ def _seeds(texts: DataFrame, key: str) -> DataFrame:
     ``at``; ``first`` is the place of the part's first word in the text.
     """
     words = F.col("words")
-    parts = F.transform(F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(PART_WORDS)), lambda start: F.struct(
+    parts = F.transform(F.sequence(F.lit(0), F.size(words) - SHORTEST, F.lit(PART_WORDS)), lambda start: F.struct(
         F.greatest(start - MARGIN, F.lit(0)).alias("first"), F.least(start, F.lit(MARGIN)).alias("lead"),
         F.slice(words, F.greatest(start - MARGIN, F.lit(0)) + 1,
                 F.least(start, F.lit(MARGIN)) + PART_WORDS + SPAN - 1 + MARGIN).alias("part")))
-    cut = (texts.select(key, _words(F.col("text")).alias("words")).where(F.size(words) >= SPAN)
+    cut = (texts.select(key, _words(F.col("text")).alias("words")).where(F.size(words) >= SHORTEST)
            .select(key, F.size(words).alias("size"), F.explode(parts).alias("cut")).select(key, "size", "cut.*"))
-    last = F.least(F.col("lead") + PART_WORDS - 1, F.size("part") - SPAN)
+    last = F.least(F.col("lead") + PART_WORDS - 1, F.size("part") - SHORTEST)
     runs = cut.select(key, "size", "part", "first", F.explode(F.sequence("lead", last)).alias("at"))
-    hashes = [F.xxhash64(F.lit(number), *[F.get("part", F.col("at") + k) for k in range(SPAN) if mask[k] == "1"])
+    # a mask that reaches beyond the text gives null, which the join drops
+    hashes = [F.when(F.col("at") + len(mask) <= F.size("part"), F.xxhash64(
+        F.lit(number), *[F.get("part", F.col("at") + k) for k in range(len(mask)) if mask[k] == "1"]))
               for number, mask in enumerate(MASKS)]
     return runs.select("*", F.explode(F.array(*hashes)).alias("seed"))
 
@@ -59,10 +62,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``text``; other columns are ignored. Case and punctuation don't matter.
     There is one row per document and item, with the largest number of equal
     words around a hit and the position in the document (from 0) where the
-    item's text begins there. Texts of fewer than ``SPAN`` words, null and
-    empty ones hold nothing and are found nowhere.
+    item's text begins there. Items of fewer than ``SPAN`` words, null and
+    empty ones are found nowhere.
     """
-    seeds = _seeds(benchmark, "item_id").select(
+    seeds = _seeds(benchmark, "item_id").where(F.col("size") >= SPAN).select(
         "item_id", F.col("size").alias("item_size"), F.col("part").alias("item_part"), F.col("first").alias("item_first"),
         F.col("at").alias("item_at"), "seed")
     seeds = F.broadcast(seeds) if seeds.count() <= BROADCAST_SEEDS else seeds
