@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescreen.llm import (bpe, decontamination, language_id, lm_scoring, near_dedup, quality_classifier, quality_rules,
-                             url_filter, warc)
+                             source_divergence, url_filter, warc)
 from tradescreen.llm import token_counts as tokens
 from tradescreen.llm.text import id_remainder, read_table
 
@@ -81,3 +81,8 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = lm_scoring.train_model(docs.where(~held_out))
     return (lm_scoring.score_documents(docs, model)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that mark each source."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
