@@ -110,6 +110,9 @@ def test_trie_matches_plain_prefixes(spark):
     rows = [(c, turn or None, role or None, text or None, "x") for c, turns in conversations.items() for turn, (role, text) in enumerate(turns)]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, node string").repartition(3)
     ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
-    got = [tuple(row) for row in prefix_trie(df, ids).collect()]
-    assert sorted(got, key=str) == sorted(plain_trie(conversations), key=str)
+    halves = df.where("turn is null or turn < 2").union(df.where("turn >= 2"))
+    dealt = halves.repartition("conv_id").union(halves.limit(0).repartition("conv_id"))  # already dealt out by the key
+    for turns in (df, dealt):
+        got = [tuple(row) for row in prefix_trie(turns, ids).collect()]
+        assert sorted(got, key=str) == sorted(plain_trie(conversations), key=str)
     assert prefix_trie(df.limit(0)).collect() == []

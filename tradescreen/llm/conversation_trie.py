@@ -82,9 +82,11 @@ def conversation_steps(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turn = F.concat(F.length(role).cast("string"), F.lit(":"), role, text)
     digest = F.when(F.col("is_turn"), F.unhex(F.substring(F.sha2(turn.cast("binary"), 256), 1, 32)))
+    # dealt out by a hash of the id: Spark leaves out a repartition by the id itself when the rows come from a union whose
+    # parts are already dealt out by it, although it may merge the partitions of each part differently
     return (turns.select(F.col("conv_id").cast("long"), "turn", digest.alias("digest"),
                          F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"))
-            .repartition("conv_id").sortWithinPartitions("conv_id", F.col("digest").isNotNull(), "turn", "digest")
+            .repartition(F.xxhash64("conv_id")).sortWithinPartitions("conv_id", F.col("digest").isNotNull(), "turn", "digest")
             .mapInArrow(_chain, STEP))
 
 

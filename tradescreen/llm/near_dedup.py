@@ -143,7 +143,8 @@ def suspect_clusters(sets: DataFrame, similarity: float, recall: float) -> DataF
         nodes = stored(nodes.join(large, "node"), "nodes")
     else:
         leaves = leaves.unionByName(_block_pairs(nodes))
-    found = (leaves.select("node", "doc_id", "n_shingles", "bytes", "label").repartition("node").sortWithinPartitions("node")
+    # by a hash of the node: Spark may leave out a repartition by a union's own key, and then mixes up its partitions
+    found = (leaves.select("node", "doc_id", "n_shingles", "bytes", "label").repartition(F.xxhash64("node")).sortWithinPartitions("node")
              .mapInArrow(_compare_nodes(similarity), "cluster long, doc_id long, label long"))
     return stored(found.distinct(), "suspects")
 
