@@ -43,7 +43,7 @@ def plain_divergence(docs, least, top):
 
 @pytest.mark.parametrize("block", [250_000, 5])
 def test_divergence_matches_plain_counts(spark, monkeypatch, block):
-    monkeypatch.setattr(divergence, "BLOCK_TERMS", block)  # small blocks give many runs
+    monkeypatch.setattr(divergence, "BLOCK_POSTINGS", block)  # small blocks give many runs
     monkeypatch.setattr(divergence, "SLICE_BYTES", 16)
     monkeypatch.setattr(divergence, "HELD_CELLS", block)
     pick = random.Random(3)

@@ -16,19 +16,21 @@ All arithmetic is in whole numbers, so results don't depend on the order of rows
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import groupby
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradescreen.llm.text import stored
 
-BLOCK_TERMS = 250_000
-"""Counts that a task holds before it gives a run (about 40 MB)."""
+BLOCK_TERMS = 300_000
+BLOCK_POSTINGS = 2_000_000
+"""Terms, and pairs of a term and a source, that a task holds before it gives a run (about 100 MB)."""
 SLICE_BYTES = 1 << 20
 """Long texts are split into words in slices of about this size."""
 RUN_ROWS = 20_000
@@ -40,6 +42,7 @@ UNIT = 1_000_000_000
 """Shares of a vocabulary are given in billionths."""
 TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 """Lower-cases A to Z and turns every other ASCII character but a to z into a space."""
+LOW = 0xFFFFFFFF
 FREQUENCY = "lang string, term string, sources array<string>, counts array<long>"
 
 
@@ -54,92 +57,176 @@ def _slices(data: bytes) -> Iterator[bytes]:
 
 
 class Block:
-    """Term counts of some documents: per language and source, and documents per language."""
+    """Postings of some documents: how often each group uses each term.
 
-    def __init__(self) -> None:
-        self.counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
-        self.holders: dict[str, Counter] = defaultdict(Counter)
+    The groups are the sources of each language and, to count documents instead
+    of occurrences, the language itself, whose source is null.
+    """
 
-    def add(self, text: bytes, lang: str, source: str) -> None:
-        counts, seen = self.counts[lang, source], set()
+    def __init__(self) -> None:
+        self.terms: dict[bytes, int] = defaultdict(count().__next__)
+        self.groups: dict[tuple[str, str | None], int] = defaultdict(count().__next__)
+        self.postings, self.n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.new: list[np.ndarray] = []
+        self.new_size = 0
+
+    def numbers(self, words: Iterable[bytes], n: int) -> np.ndarray:
+        return np.fromiter(map(self.terms.__getitem__, words), np.int64, n)
+
+    def take_in(self, used: np.ndarray, once: np.ndarray) -> None:
+        self.new += [used, once]
+        self.new_size += len(used) + len(once)
+
+    def add(self, texts: list[bytes], groups: list[tuple[str, str]]) -> None:
+        """Count the terms of some short texts at once."""
+        words = [text.translate(TERM_BYTES).split() for text in texts]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ids = self.numbers(chain.from_iterable(words), sizes.sum())
+        own = np.array([self.groups[lang, source] for lang, source in groups], np.int64) << 32
+        whole = np.array([self.groups[lang, None] for lang, _ in groups], np.int64) << 32
+        once = np.sort(np.repeat(np.arange(len(texts)) << 32, sizes) | ids)
+        once = once[np.diff(once, prepend=-1) != 0]
+        self.take_in(ids | np.repeat(own, sizes), once & LOW | whole[once >> 32])
+
+    def add_long(self, text: bytes, lang: str, source: str) -> None:
+        """Count the terms of one text, slice by slice."""
+        own, whole, once = self.groups[lang, source] << 32, self.groups[lang, None] << 32, np.zeros(0, np.int64)
         for part in _slices(text.translate(TERM_BYTES)):
             words = part.split()
-            counts.update(words)
-            seen.update(words)
-        self.holders[lang].update(seen)
-
-    def size(self) -> int:
-        return sum(map(len, self.counts.values())) + sum(map(len, self.holders.values()))
+            ids = self.numbers(words, len(words))
+            once = np.union1d(once, ids)
+            self.take_in(ids | own, once[:0])
+            self.full()
+        self.take_in(once[:0], once | whole)
+
+    def full(self) -> bool:
+        if self.new_size > BLOCK_POSTINGS:
+            self.fold()
+        return len(self.terms) > BLOCK_TERMS or len(self.postings) > BLOCK_POSTINGS
+
+    def fold(self) -> None:
+        """Add up what came in since the last time."""
+        ones = np.ones(self.new_size, np.int64)
+        self.postings, place = np.unique(np.concatenate([self.postings, *self.new]), return_inverse=True)
+        self.n = np.bincount(place, np.concatenate([self.n, ones]), len(self.postings)).astype(np.int64)
+        self.new, self.new_size = [], 0
 
     def run(self) -> Iterator[pa.RecordBatch]:
-        """All counts, sorted by language and term; rows without a source count documents."""
-        rows = [(lang, term, source, n) for (lang, source), own in self.counts.items() for term, n in own.items()]
-        rows += [(lang, term, None, n) for lang, own in self.holders.items() for term, n in own.items()]
-        rows.sort(key=lambda row: row[:2])
-        for start in range(0, len(rows), RUN_ROWS):
-            lang, term, source, n = zip(*rows[start:start + RUN_ROWS])
-            yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(term, pa.binary()).cast(pa.string()),
-                                              pa.array(source, pa.string()), pa.array(n, pa.int64())],
-                                             ["lang", "term", "source", "n"])
+        """All postings, sorted by language and term."""
+        self.fold()
+        terms = pa.array(self.terms, pa.binary()).cast(pa.string())
+        langs, sources = (pa.array(x, pa.string()) for x in (zip(*self.groups) if self.groups else ([], [])))
+        rank = np.empty(len(terms), np.int64)
+        rank[pc.sort_indices(terms).to_numpy()] = np.arange(len(terms))
+        group, term = self.postings >> 32, self.postings & LOW
+        is_whole = sources.is_null().to_numpy(zero_copy_only=False)
+        order = np.lexsort([~is_whole[group], rank[term], pc.rank(langs, "ascending", tiebreaker="dense").to_numpy()[group]])
+        # the first posting of each term counts documents
+        begins = np.flatnonzero(is_whole[group[order]])
+        for start in range(0, len(begins), RUN_ROWS):
+            first, end = begins[start:start + RUN_ROWS], [*begins[start + RUN_ROWS:start + RUN_ROWS + 1], len(order)][0]
+            rows = order[first[0]:end]
+            own = rows[~is_whole[group[rows]]]
+            ends = (np.append(first, end) - first[0] - np.arange(len(first) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [langs.take(pa.array(group[order[first]])), terms.take(pa.array(term[order[first]])), pa.array(self.n[order[first]]),
+                 pa.ListArray.from_arrays(ends, sources.take(pa.array(group[own]))), pa.ListArray.from_arrays(ends, pa.array(self.n[own]))],
+                ["lang", "term", "documents", "sources", "counts"])
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = Block()
     for batch in batches:
-        texts = batch.column(0).cast(pa.binary())
-        for text, lang, source in zip(texts, batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            block.add(text.as_py(), lang, source)
-            if len(block.holders[lang]) * 2 > BLOCK_TERMS or block.size() > BLOCK_TERMS:
+        texts, groups, size = [], [], 0
+        for text, *group in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            text = text.as_py()
+            if len(text) > SLICE_BYTES:
+                block.add_long(text, *group)
+            else:
+                texts.append(text)
+                groups.append(tuple(group))
+                size += len(text)
+            if size > SLICE_BYTES:
+                block.add(texts, groups)
+                texts, groups, size = [], [], 0
+            if block.full():
                 yield from block.run()
                 block = Block()
+        if texts:
+            block.add(texts, groups)
     yield from block.run()
 
 
 def _merge(least_documents: int):
-    """Add up the counts of each term in a sorted stream, and drop terms that too few documents hold."""
+    """Add up the postings of each term in a sorted stream, and drop terms that too few documents hold."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        current, documents, counts = None, 0, Counter()
-
-        def close() -> None:
-            if current is not None and documents >= least_documents:
-                rows.append((*current, list(counts), list(counts.values())))
-
+        held = None
         for batch in batches:
-            for lang, term, source, n in zip(*(column.to_pylist() for column in batch.columns)):
-                if (lang, term) != current:
-                    close()
-                    current, documents, counts = (lang, term), 0, Counter()
-                if source is None:
-                    documents += n
-                else:
-                    counts[source] += n
-            if rows:
-                yield _frequencies(rows)
-                rows.clear()
-        close()
-        if rows:
-            yield _frequencies(rows)
+            if not batch.num_rows:
+                continue
+            table = _added_up([*_postings(batch), *(held.to_batches() if held else [])])
+            # the last term may go on in the next batch
+            begins = _term_begins(table)
+            yield from _frequencies(table.slice(0, begins[-1]), least_documents)
+            held = table.slice(begins[-1])
+        if held is not None:
+            yield from _frequencies(held, least_documents)
 
     return merge
 
 
-def _frequencies(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()))
-    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
-                                      ["lang", "term", "sources", "counts"])
+def _postings(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of a run with one source each; those that count documents have none."""
+    lang, term, documents, sources, counts = batch.columns
+    names, row = ["lang", "term", "source", "n"], pc.list_parent_indices(sources)
+    yield pa.RecordBatch.from_arrays([lang, term, pa.nulls(len(lang), pa.string()), documents], names)
+    yield pa.RecordBatch.from_arrays([lang.take(row), term.take(row), sources.flatten(), counts.flatten()], names)
+
+
+def _added_up(batches: list[pa.RecordBatch]) -> pa.Table:
+    table = pa.Table.from_batches(batches).group_by(["lang", "term", "source"], use_threads=False).aggregate([("n", "sum")])
+    table = table.select(["lang", "term", "source", "n_sum"]).rename_columns(["lang", "term", "source", "n"])
+    return table.sort_by([("lang", "ascending"), ("term", "ascending")]).combine_chunks()  # groups come in loose order
+
+
+def _term_begins(table: pa.Table) -> np.ndarray:
+    """Places where another term or language begins."""
+    changes = np.zeros(max(0, table.num_rows - 1), bool)
+    for name in ("lang", "term"):
+        column = table.column(name)
+        changes |= pc.not_equal(column.slice(1), column.slice(0, max(0, table.num_rows - 1))).to_numpy()
+    return np.concatenate([[0], np.flatnonzero(changes) + 1]) if table.num_rows else np.zeros(0, np.int64)
+
+
+def _frequencies(table: pa.Table, least_documents: int) -> Iterator[pa.RecordBatch]:
+    """One row per term that is kept, with its sources and counts."""
+    if not table.num_rows:
+        return
+    begins, counts = _term_begins(table), table.column("n").to_numpy()
+    whole = table.column("source").is_null().to_numpy()
+    kept = np.add.reduceat(np.where(whole, counts, 0), begins) >= least_documents
+    sizes = np.diff([*begins, table.num_rows])
+    rows = np.flatnonzero(np.repeat(kept, sizes) & ~whole)
+    ends = np.cumsum([0, *np.add.reduceat((~whole).astype(int), begins)[kept]]).astype(np.int32)
+    first = table.take(pa.array(begins[kept])).combine_chunks()
+    own = table.take(pa.array(rows)).combine_chunks()
+    lists = (pa.ListArray.from_arrays(ends, pa.concat_arrays(own.column(c).chunks) if len(rows) else pa.array([], kind))
+             for c, kind in (("source", pa.string()), ("n", pa.int64())))
+    if len(ends) > 1:
+        yield pa.RecordBatch.from_arrays([*(pa.concat_arrays(first.column(c).chunks) for c in ("lang", "term")), *lists],
+                                         ["lang", "term", "sources", "counts"])
 
 
 def term_frequencies(docs: DataFrame, least_documents: int) -> DataFrame:
     """Occurrences of each term per language and source, for terms that enough documents of the language hold."""
-    runs = docs.mapInArrow(_index, "lang string, term string, source string, n long")
+    runs = docs.mapInArrow(_index, "lang string, term string, documents long, sources array<string>, counts array<long>")
     return stored(runs.repartition("lang", "term").sortWithinPartitions("lang", "term")
                   .mapInArrow(_merge(least_documents), FREQUENCY), "term_frequencies")
 
 
-def shares(count: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """``1 + floor(UNIT * (count + 2) / total)``, exact for totals up to 9e15: three digits at a time."""
-    whole, rest = np.divmod(count + 2, total)
+def shares(times: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """``1 + floor(UNIT * (times + 2) / total)``, exact for totals up to 9e15: three digits at a time."""
+    whole, rest = np.divmod(times + 2, total)
     for _ in range(3):
         digits, rest = np.divmod(rest * 1000, total)
         whole = whole * 1000 + digits
@@ -162,16 +249,16 @@ class Corrections:
 
     def add(self, terms: list[str], sources: list[list[str]], counts: list[list[int]]) -> None:
         """Take in some terms: a table of terms by sources, one column at a time."""
-        count = np.zeros((len(terms), len(self.sources)), np.int64)
+        table = np.zeros((len(terms), len(self.sources)), np.int64)
         rows = np.repeat(np.arange(len(terms)), [len(own) for own in sources])
-        count[rows, [self.place[s] for own in sources for s in own]] = [n for own in counts for n in own]
-        share, overall = shares(count, self.totals), shares(count.sum(axis=1), np.int64(self.whole))
-        for i in np.flatnonzero(count.any(axis=0)).tolist():
-            used = np.flatnonzero(count[:, i])
+        table[rows, [self.place[s] for own in sources for s in own]] = [n for own in counts for n in own]
+        share, overall = shares(table, self.totals), shares(table.sum(axis=1), np.int64(self.whole))
+        for i in np.flatnonzero(table.any(axis=0)).tolist():
+            used = np.flatnonzero(table[:, i])
             change = distance(share[used, i, None], share[used]) - distance(self.unused[i], self.unused)
             held = self.own.setdefault(i, np.zeros((2, len(self.sources)), np.int64))
             held[0] += change.sum(axis=0)
-            held[1] += np.where(count[used] == 0, change, 0).sum(axis=0)  # the other source doesn't count these itself
+            held[1] += np.where(table[used] == 0, change, 0).sum(axis=0)  # the other source doesn't count these itself
             more = used[share[used, i] > overall[used]]
             values = distance(share[more, i], overall[more])
             self.best[i] = sorted([*self.best[i], *((-v, terms[t]) for v, t in zip(values.tolist(), more.tolist()))])[:self.top_terms]
