@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescreen.llm import (bpe, decontamination, language_id, lm_scoring, near_dedup, quality_classifier, quality_rules,
+from tradescreen.llm import (bpe, decontamination, embedding_dedup, language_id, lm_scoring, near_dedup, quality_classifier, quality_rules,
                              source_divergence, url_filter, warc)
 from tradescreen.llm import token_counts as tokens
 from tradescreen.llm.text import id_remainder, read_table
@@ -86,3 +86,8 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their terms, and the terms that mark each source."""
     return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label whose cosine is at least 0.93."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
