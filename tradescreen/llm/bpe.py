@@ -18,6 +18,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,12 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradescreen.llm.text import tidy
+
 PIECES_HELD = 150_000
 """Distinct pieces of text kept with their tokens; the store starts anew beyond it."""
+PIECES_AT_ONCE = 30_000
+"""New pieces that go through the pair index together."""
 BLOCK_CHARS = 8_000_000
 """Text whose new words are encoded together."""
 LATIN_WORDS = re.compile(
@@ -211,14 +216,15 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, with_ids: bool = Tru
             number = store.__getitem__
             texts = [[np.fromiter(map(number, codec.pieces_of(text or "")), np.int64) for text in batch.column(1).to_pylist()]
                      for batch in block]
-            if new := list(store)[len(bounds) - 1:]:
-                more, ends = codec.encode_pieces(new)
+            new = list(islice(store, len(bounds) - 1, None))
+            for start in range(0, len(new), PIECES_AT_ONCE):
+                more, ends = codec.encode_pieces(new[start:start + PIECES_AT_ONCE])
                 ids, bounds = np.concatenate([ids, more]), np.concatenate([bounds, ends[1:] + len(ids)])
             for batch, numbers in zip(block, texts):
                 yield _encoded(batch.column(0), numbers, ids, bounds, codec, with_ids)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(encode), schema)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:

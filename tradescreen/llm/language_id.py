@@ -11,6 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradescreen.llm.text import join_ids, tidy
+
 SAMPLE_TEXTS = 256
 """Texts per language that its dictionary is built from."""
 DICTIONARY_BYTES = 65_536
@@ -97,17 +99,9 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
                                              ["doc_id", "lang_pred", "score", "rejected"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        identify, "doc_id long, lang_pred string, score double, rejected boolean")
+        tidy(identify), "doc_id long, lang_pred string, score double, rejected boolean")
 
 
 def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
     """The documents, with all their columns, that :func:`identify_languages` doesn't reject."""
-    sent = docs.sparkSession.sparkContext.broadcast(dictionaries)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = LanguageJudge(sent.value, least_margin)
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            yield batch.filter(pa.array([not judge(text)[2] for text in texts], pa.bool_()))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return join_ids(docs, identify_languages(docs, dictionaries, least_margin).where("rejected"), "left_anti")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradescreen.llm.components import connected_components
-from tradescreen.llm.text import M1, join_ids, mix, shingle_hashes, stored, word_hashes
+from tradescreen.llm.text import M1, join_ids, mix, shingle_hashes, stored, tidy, word_hashes
 
 TOKENS = 64
 NODE_SIZE = 1024
@@ -82,7 +82,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 pa.array([row.tobytes() for row in tokens.astype(np.uint8)], pa.binary()),
             ], ["doc_id", "n_shingles", "class_hi", "class_lo", "tokens", "bytes"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURE)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tidy(sign), SIGNATURE)
 
 
 def _least_alike(similarity: float) -> int:
@@ -145,7 +145,7 @@ def suspect_clusters(sets: DataFrame, similarity: float, recall: float) -> DataF
         leaves = leaves.unionByName(_block_pairs(nodes))
     # by a hash of the node: Spark may leave out a repartition by a union's own key, and then mixes up its partitions
     found = (leaves.select("node", "doc_id", "n_shingles", "bytes", "label").repartition(F.xxhash64("node")).sortWithinPartitions("node")
-             .mapInArrow(_compare_nodes(similarity), "cluster long, doc_id long, label long"))
+             .mapInArrow(tidy(_compare_nodes(similarity)), "cluster long, doc_id long, label long"))
     return stored(found.distinct(), "suspects")
 
 
@@ -254,9 +254,9 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, shingle_words: int, si
             a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return (clusters.join(texts.mapInArrow(full_sets, "doc_id long, shingles binary"), "doc_id")
+    return (clusters.join(texts.mapInArrow(tidy(full_sets), "doc_id long, shingles binary"), "doc_id")
             .select("cluster", "label", "shingles").repartition("cluster").sortWithinPartitions("cluster")
-            .mapInArrow(link, "a long, b long"))
+            .mapInArrow(tidy(link), "a long, b long"))
 
 
 def group_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:

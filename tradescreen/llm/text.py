@@ -8,7 +8,10 @@ strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from tradescreen.storage import stored
 
 ARROW_ROWS = 1000
-"""Rows per Arrow batch sent to Python: some texts are very long, so batches hold few rows."""
+ARROW_BYTES = 4 << 20
+"""Most rows and bytes per Arrow batch sent to Python; a batch of long texts holds few of them."""
 
 BROADCAST_IDS = 2_000_000
 """Most document ids (16 MB) that are sent to all executors; more are joined by a shuffle."""
@@ -31,8 +35,26 @@ S30, S27, S31 = np.uint64(30), np.uint64(27), np.uint64(31)
 
 
 def set_batch_rows(spark: SparkSession) -> None:
-    """Have Spark send few rows at a time to Python functions."""
+    """Have Spark send little at a time to Python functions."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
+
+
+def tidy(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Give memory back to the system when ``function`` has gone through a partition.
+
+    Spark keeps its Python workers for later stages, and they would keep what
+    Arrow and the C library hold in reserve.
+    """
+    @functools.wraps(function)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return run
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
