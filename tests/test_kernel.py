@@ -110,6 +110,25 @@ def test_folded_windows_equal_direct_summaries(pcts, cuts):
                 assert got.low == pytest.approx(ref["low"], rel=1e-12)
 
 
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([-0.5, 0.0, 0.01, 0.25, math.nan]), st.sampled_from([10.0, 20.0, 20.5, 80.0, math.nan])),
+                min_size=1, max_size=70))
+def test_shared_patterns_equal_single_rules(rows):
+    """Rules evaluated together, pattern by pattern, give what each gives alone, day by day."""
+    pct, rsi = map(np.array, zip(*rows))
+    days = days_frame(pct, rsi, rsi)
+    rules = pd.DataFrame([(f"{d}{t}", d, t) for d in "<>" for t in (5.0, 10.0, 20.0, 20.2, 20.5, 90.0)], columns=["branch", "direction", "threshold"])
+    out = kernel.segment_stats(days, rules).set_index(["branch", "win"])
+    month = kernel.month_segments(days.day.to_numpy())
+    for rule in rules.itertuples():
+        for win in set(month.tolist()):
+            held = [r < rule.threshold if rule.direction == "<" else r > rule.threshold for r in rsi[month == win]]
+            want = direct_summary([f * h + 1.0 for f, h in zip(pct[month == win], held)])
+            for name, value in want.items():
+                got = out.loc[(rule.branch, win), name]
+                assert math.isnan(got) if value is None else got == pytest.approx(value, rel=1e-12), name
+
+
 def test_first_day_loss_is_no_drawdown():
     days = days_frame([np.nan, -0.02, 0.0], [np.nan, 10.0, 10.0], [np.nan, 10.0, 10.0])
     rules = pd.DataFrame({"branch": ["x"], "direction": ["<"], "threshold": [50.0]})

@@ -152,10 +152,22 @@ def _grid_monthly(c: ScreenContext, rules: DataFrame | None = None, series: Data
 
 
 def evaluate_grid(spark, data_dir):
-    """Monthly metrics of the grid, written by year."""
+    """Monthly metrics of the grid, written once, by year: the stored stage is the job's output."""
     c = _ctx(spark, data_dir)
-    by_year = c.monthly.withColumn("year", F.year("month")).sortWithinPartitions("year", "branch", "month")
-    return c.publish(by_year, "monthly_metrics", partition=("year",)).drop("year")
+    storage.point_at(spark, c.output_path("monthly_metrics"), c.monthly_by_year())
+    return c.monthly
+
+
+def equivalent_rules(spark, data_dir):
+    """Groups of rules that are one bet: they always signal together for the same traded ticker."""
+    c = _ctx(spark, data_dir)
+    return ret.equivalent_rules(c.grid_series, c.grid)
+
+
+def rule_significance(spark, data_dir):
+    """Skill or luck: each rule's return against its own signals at every other timing."""
+    c = _ctx(spark, data_dir)
+    return ret.rule_significance(c.grid_series, c.grid)
 
 
 def evaluate_rule_list(spark, data_dir):
@@ -232,7 +244,7 @@ def monthly_matrix(spark, data_dir, n: int = 10):
     """Month x branch export of monthly metrics for the top ``n`` rules by total return."""
     c = _ctx(spark, data_dir)
     chosen = [r.branch for r in top_rules_by_return(spark, data_dir, n).select("branch").collect()]
-    monthly = _grid_monthly(c, c.grid.where(F.col("branch").isin(chosen)))
+    monthly = c.monthly.where(F.col("branch").isin(chosen))
     cell = F.struct("cagr", "days_in_market", "calmar", "gross_return")
     return monthly.groupBy("month").pivot("branch", chosen).agg(F.first(cell)).orderBy("month")
 
@@ -259,7 +271,7 @@ def compound_selection(spark, data_dir):
 
 
 def period_compound(spark, data_dir):
-    return sel.compounded_factor(evaluate_grid(spark, data_dir), *sel.month_range(*COMPOUND_BACK))
+    return sel.compounded_factor(_ctx(spark, data_dir).monthly, *sel.month_range(*COMPOUND_BACK))
 
 
 def best_rule_per_pair(spark, data_dir):
@@ -285,7 +297,7 @@ def approx_back_cagr_percentiles(spark, data_dir):
 
 
 def approx_monthly_return_quantiles(spark, data_dir):
-    monthly = evaluate_grid(spark, data_dir)
+    monthly = _ctx(spark, data_dir).monthly
     q = F.percentile_approx("gross_return", [0.25, 0.5, 0.75], 10_000)
     return (monthly.groupBy("month").agg(F.count("*").alias("branches"), q.alias("q"))
             .select("month", "branches", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
@@ -393,6 +405,19 @@ def walk_forward(spark, data_dir):
     return c.publish(wf.walk_forward_summary(detail, anchors), "walk_forward_summary")
 
 
+def walk_forward_portfolio(spark, data_dir):
+    """Daily equity of trading the walk-forward study; the holdings go to the ``portfolio_holdings`` output."""
+    from tradescreen.operators.portfolio import portfolio
+
+    wf = _wf()
+    c = _ctx(spark, data_dir)
+    anchors = _geometric_anchors()
+    chosen = wf.choose_rules(c.grid_series, c.grid, anchors, "geometric", 10.0, 100)
+    result, holdings = portfolio(c.grid_series, c.grid, chosen, [a.anchor for a in anchors], dt.date(2023, 12, 31))
+    c.publish(holdings, "portfolio_holdings")
+    return result
+
+
 def walk_forward_month_end(spark, data_dir):
     wf = _wf()
     c = _ctx(spark, data_dir)

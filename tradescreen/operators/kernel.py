@@ -3,9 +3,9 @@
 Spark groups the series days (one series = indicator ticker, trading ticker,
 period, days) together with the rules of that series and hands both to these
 functions as pandas frames. A rule differs from its neighbours only in
-direction and threshold, so the held flags of all rules form one boolean
-matrix (days x rules) and the factors, running products, peaks and
-drawdowns are column-wise array operations.
+direction and threshold, and many rules hold the same days of a month. Each
+distinct pattern of held days is evaluated once: patterns are rows of one
+matrix, and factors, running products, peaks and drawdowns are array operations.
 
 Per segment (a calendar month, or an "atom" between window boundaries) the
 kernel keeps a drawdown summary that composes in time order:
@@ -52,41 +52,59 @@ def factor_matrix(pct: np.ndarray, prev_min: np.ndarray, prev_max: np.ndarray,
     return f
 
 
-def summarize(f: np.ndarray, starts: np.ndarray, ends: np.ndarray, with_trough: bool = True
-              ) -> dict[str, np.ndarray]:
-    """Summaries of consecutive segments ``[starts[k], ends[k])`` of the factor rows.
+def pattern_summaries(pct: np.ndarray, prev_min: np.ndarray, prev_max: np.ndarray, below: np.ndarray,
+                      threshold: np.ndarray, starts: np.ndarray, ends: np.ndarray, with_trough: bool = True
+                      ) -> dict[str, np.ndarray]:
+    """Summaries of consecutive segments ``[starts[k], ends[k])`` of the series: one row per segment, a column per rule.
 
-    Segments are laid side by side in a (segments x longest x rules) array padded
-    with NaN, so every segment is processed by the same array operations.
-    Returns one row per segment and a column per rule. Counts are reduced on the
-    unpadded rows; the trough position is computed only when asked for.
+    Only a few different values of the indicator occur in a segment. Thresholds
+    that lie between the same two of them hold the same days, so one threshold
+    of each such range is evaluated and the others take over its summary.
     """
-    n, nr = f.shape
-    lens = ends - starts
-    width = int(lens.max())
-    seg = np.repeat(np.arange(len(starts)), lens)
-    pos = np.arange(n) - starts[seg]
-    cube = np.full((len(starts), width, nr), np.nan)
-    cube[seg, pos] = f
-    missing = np.isnan(cube)
-    equity = np.cumprod(np.where(missing, 1.0, cube), axis=1)
-    em = np.where(missing, np.nan, equity)
-    run_peak = np.fmax.accumulate(em, axis=1)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        ratio = em / run_peak
-    null = np.isnan(f)
+    n_seg, width = len(starts), int((ends - starts).max())
+    seg = np.repeat(np.arange(n_seg), ends - starts)
+    pos = np.arange(len(pct)) - starts[seg]
+
+    def padded(values, fill):
+        out = np.full((n_seg, width), fill)
+        out[seg, pos] = values
+        return out
+
+    real = padded(True, False)
     with np.errstate(invalid="ignore"):
-        moved = null | (f != 1.0)
-    out = {
-        "n_nn": np.add.reduceat((~null).astype(np.int64), starts, axis=0),
-        "gross": equity[:, -1, :],
-        "peak": run_peak[:, -1, :],
-        "low": np.fmin.reduce(em, axis=1),
-        "worst": np.fmin.reduce(ratio, axis=1),
-        "in_market": np.add.reduceat(moved.astype(np.int64), starts, axis=0),
-    }
-    if with_trough:
-        out["trough"] = np.where(np.isnan(ratio), np.inf, ratio).argmin(axis=1)
+        held_factor, idle_factor = padded(np.where(np.isinf(pct), 1.0, pct + 1.0), np.nan), padded(0.0 * pct + 1.0, np.nan)
+    out: dict[str, np.ndarray] = {}
+    for rules, sign, extreme in ((~below, 1.0, prev_min), (below, -1.0, prev_max)):
+        if not rules.any():
+            continue
+        levels, level_of = np.unique(sign * threshold[rules], return_inverse=True)
+        # a day is held under the first `rank` levels
+        rank = np.searchsorted(levels, np.nan_to_num(sign * extreme, nan=-np.inf), side="left")
+        first = np.zeros((n_seg, len(levels) + 1), bool)
+        first[seg, rank] = True  # a level equal to some day's rank no longer holds that day: a new pattern begins
+        first = first[:, :-1]
+        first[:, 0] = True
+        pattern = (np.cumsum(first.ravel()) - 1).reshape(first.shape)[:, level_of]
+        k, level = np.nonzero(first)
+        f = np.where(padded(rank, 0)[k] > level[:, None], held_factor[k], idle_factor[k])
+        missing = np.isnan(f)
+        equity = np.cumprod(np.where(missing, 1.0, f), axis=1)
+        em = np.where(missing, np.nan, equity)
+        run_peak = np.fmax.accumulate(em, axis=1)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            ratio = em / run_peak
+        found = {
+            "n_nn": (~missing).sum(axis=1),
+            "gross": equity[:, -1],
+            "peak": run_peak[:, -1],
+            "low": np.fmin.reduce(em, axis=1),
+            "worst": np.fmin.reduce(ratio, axis=1),
+            "in_market": (real[k] & (f != 1.0)).sum(axis=1),  # NaN differs from 1, so null factors count
+        }
+        if with_trough:
+            found["trough"] = np.where(np.isnan(ratio), np.inf, ratio).argmin(axis=1)
+        for name, values in found.items():
+            out.setdefault(name, np.empty((n_seg, len(below)), values.dtype))[:, rules] = values[pattern]
     return out
 
 
@@ -194,9 +212,8 @@ def segment_stats(days: pd.DataFrame, rules: pd.DataFrame, windows=None, with_tr
     blocks = []
     for start in range(0, len(branch), block):
         sl = slice(start, start + block)
-        f = factor_matrix(pct, pmin, pmax, below[sl], thr[sl])
-        nr = f.shape[1]
-        summary = summarize(f, atoms, atom_ends, with_trough and single)
+        nr = len(thr[sl])
+        summary = pattern_summaries(pct, pmin, pmax, below[sl], thr[sl], atoms, atom_ends, with_trough and single)
         stack = {k: np.vstack([summary[k], np.full((1, nr), v)]) for k, v in identity.items()}
         if single:
             k = index[:, 0]
@@ -267,6 +284,65 @@ def signal_breadth(days: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
     return out if len(rules) else out[:0]
 
 
+def _day_codes(day: np.ndarray, stream: int) -> np.ndarray:
+    """A fixed random-looking 64-bit number for each day."""
+    x = (day.astype(np.int64).view(np.uint64) + np.uint64(stream << 40)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def signal_fingerprints(days: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
+    """Per rule of a series: two sums of codes over the days that signal, and one over all days of its calendar.
+
+    Days are sorted by their extreme once. The sum for a threshold is then a
+    running sum from the far end, looked up by binary search.
+    """
+    day = days["day"].to_numpy(dtype=np.int64)
+    codes = np.stack([_day_codes(day, stream) for stream in range(3)])
+    sums = np.zeros((2, len(rules)), np.uint64)
+    for chosen, threshold, today, _ in _signal_inputs(days, rules):
+        order = np.argsort(today)
+        above = np.zeros((2, len(day) + 1), np.uint64)
+        above[:, :-1] = np.cumsum(codes[:2, order[::-1]], axis=1)[:, ::-1]
+        sums[:, chosen] = above[:, np.searchsorted(today[order], threshold, side="right")]
+    out = pd.DataFrame({"branch": rules["branch"], "signals": sums[0].view(np.int64), "check": sums[1].view(np.int64),
+                        "calendar": codes[2].sum(keepdims=True).view(np.int64)[0]})
+    return out if len(days) else out[:0]
+
+
+SAME_SUM = 1e-9
+"""Sums of returns that differ by less count as equal."""
+
+
+def timing_significance(days: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
+    """Per rule of a series: its return, the return of holding throughout, and how many other timings did as well.
+
+    The held days are shifted round the calendar by every number of days. A
+    Fourier transform gives the summed log return of all shifts at once. Rules
+    that hold the same days share one transform.
+    """
+    days = days.sort_values("day", kind="stable")
+    pct = days["pct"].to_numpy(dtype=float, na_value=np.nan)[1:]
+    m = len(pct)
+    gross, p = np.ones(len(rules)), np.ones(len(rules))
+    change = np.nan_to_num(pct, nan=0.0)
+    spectrum = np.fft.rfft(np.log1p(change)) if m else None
+    for chosen, threshold, _, yesterday in _signal_inputs(days, rules):
+        if not m or not chosen.any():
+            continue
+        values = yesterday[1:]
+        # the number of held days tells the patterns of one direction apart
+        held_days = m - np.searchsorted(np.sort(values), threshold, side="right")
+        _, first, pattern = np.unique(held_days, return_index=True, return_inverse=True)
+        held = values > threshold[first][:, None]
+        shifted = np.fft.irfft(np.conj(np.fft.rfft(held, axis=1)) * spectrum, m, axis=1)
+        gross[chosen] = np.where(held, change + 1.0, 1.0).prod(axis=1)[pattern]
+        p[chosen] = (shifted >= shifted[:, :1] - SAME_SUM).mean(axis=1)[pattern]
+    out = pd.DataFrame({"branch": rules["branch"], "gross_return": gross, "hold_return": float(np.prod(change + 1.0)), "p_value": p})
+    return out if len(days) else out[:0]
+
+
 def equity_curve(days: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
     """Running equity, running peak and drawdown of every rule on every calendar day of the series."""
     if days.empty or rules.empty:

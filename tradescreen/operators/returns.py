@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradescreen import storage
 from tradescreen.functions.columns import INF
 from tradescreen.operators import kernel
+from tradescreen.operators.running import running_total
 from tradescreen.operators.signals import SERIES_KEY
 from tradescreen.session import compute_partitions
 
@@ -129,6 +131,40 @@ def signal_breadth(days: DataFrame, rules: DataFrame) -> DataFrame:
     return counts.groupBy(F.date_from_unix_date("day").alias("date")).agg(F.sum("rules").alias("rules"))
 
 
+def equivalent_rules(days: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rules that signal on exactly the same days for the same traded ticker, each with the first of its group.
+
+    Rules are equal if their fingerprints are: sums of 128 bits over the days
+    that signal and of 64 bits over the calendar. No rule is expanded over days.
+    """
+    prints = _cogroup(days, rules, kernel.signal_fingerprints, "branch string, signals long, check long, calendar long", ("cur_min", "cur_max", "prev_min", "prev_max"))
+    key = ["trading_ticker", "calendar", "signals", "check"]
+    known = storage.stored(prints.join(rules.select("branch", "trading_ticker"), "branch"), "signal_fingerprints")
+    groups = known.groupBy(*key).agg(F.min("branch").alias("representative"), F.count("*").alias("group_size"))
+    return known.join(groups, key).select("branch", "representative", "group_size")
+
+
+P_VALUE_RANGES = 1000
+
+
+def rule_significance(days: DataFrame, rules: DataFrame) -> DataFrame:
+    """How likely each rule's return is luck: its signals against the same signals at every other timing.
+
+    ``p_value`` is the share of all shifts of a rule's signals that did at least
+    as well. ``q_value`` corrects it for the number of rules (Benjamini and
+    Hochberg): the share of false finds to expect among rules at least as good.
+    """
+    tested = storage.stored(_cogroup(days, rules, kernel.timing_significance, "branch string, gross_return double, hold_return double, p_value double",
+                                     ("pct", "cur_min", "cur_max", "prev_min", "prev_max")), "tested_rules")
+    # many rules share a p-value, so the correction runs over distinct values
+    values = tested.groupBy("p_value").agg(F.count("*").alias("rules")).withColumn(
+        "part", F.floor(F.col("p_value") * P_VALUE_RANGES).cast("int"))
+    ranked = storage.stored(running_total(values, "part", "p_value", "rules", "sum", "as_low"), "ranked_p_values")
+    expected = ranked.withColumn("expected", F.col("p_value") * F.lit(tested.count()) / F.col("as_low"))
+    corrected = running_total(expected, "part", F.desc("p_value"), "expected", "min", "q_value", backwards=True)
+    return tested.join(corrected.select("p_value", "q_value"), "p_value").select("branch", "gross_return", "hold_return", "p_value", "q_value")
+
+
 def equity_curve(days: DataFrame, rules: DataFrame) -> DataFrame:
     """Running equity, peak and drawdown of every rule on every day of its calendar."""
     curve = _cogroup(days, rules, kernel.equity_curve, kernel.CURVE_SCHEMA)

@@ -116,32 +116,44 @@ def window_metrics(days: DataFrame, rules: DataFrame, anchors: list[Anchor], sid
     return ret.calendar_profile(stats)
 
 
-def walk_forward_detail(days: DataFrame, rules: DataFrame, anchors: list[Anchor], profile: str, min_cagr: float,
-                        top_n: int, candidates: DataFrame | None = None) -> DataFrame:
-    """Per (anchor, chosen rule): back and forward cagr and romad.
+def choose_rules(days: DataFrame, rules: DataFrame, anchors: list[Anchor], profile: str, min_cagr: float, top_n: int) -> DataFrame:
+    """The rules each anchor picks on its back window: ``idx``, ``branch``, ``cagr_back``, ``romad_back``.
 
-    Candidates (default: every rule) with back rows and back cagr >= min_cagr are
-    ranked per anchor by back romad, +inf first and null last, ties by branch;
-    the top N are inner-joined to the rules that have forward rows.
+    Rules with back rows and back cagr >= min_cagr are ranked per anchor by back
+    romad, +inf first and null last, ties by branch; the top N are chosen.
     """
-    spark = days.sparkSession
-    pool = rules if candidates is None else rules.join(candidates.select("branch"), "branch", "left_semi")
-    back = window_metrics(days, pool, anchors, "back", profile)
+    back = window_metrics(days, rules, anchors, "back", profile)
     rank = Window.partitionBy("idx").orderBy(F.desc_nulls_last("romad"), "branch")
     chosen = (back.where(F.col("cagr") >= min_cagr)
               .withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= top_n)
               .select("idx", "branch", F.col("cagr").alias("cagr_back"), F.col("romad").alias("romad_back")))
-    chosen = storage.stored(chosen, "chosen_rules")  # used twice below; the back window is costly
-    fwd_rules = pool.join(chosen.select("branch").distinct(), "branch", "left_semi")
+    return storage.stored(chosen, "chosen_rules")  # read more than once; the back windows are costly
+
+
+def forward_results(days: DataFrame, rules: DataFrame, chosen: DataFrame, anchors: list[Anchor], profile: str) -> DataFrame:
+    """The chosen rules that have forward rows, with ``period`` and their forward cagr and romad."""
+    fwd_rules = rules.join(chosen.select("branch").distinct(), "branch", "left_semi")
     fwd = (window_metrics(days, fwd_rules, anchors, "forward", profile)
            .select("idx", "branch", F.col("cagr").alias("cagr_forward"), F.col("romad").alias("romad_forward")))
-    table = anchors_table(spark, anchors)
+    table = anchors_table(days.sparkSession, anchors)
     return (chosen.join(fwd, ["idx", "branch"])
             .join(F.broadcast(table.select("idx", "anchor")), "idx")
             .select("idx", F.date_format("anchor", "yyyy-MM").alias("period"), "branch", "cagr_back", "romad_back",
                     "cagr_forward", "romad_forward"))
 
 
+def walk_forward_detail(days: DataFrame, rules: DataFrame, anchors: list[Anchor], profile: str, min_cagr: float,
+                        top_n: int, candidates: DataFrame | None = None) -> DataFrame:
+    """Per (anchor, chosen rule): back and forward cagr and romad.
+
+    ``candidates`` (default: every rule) go through :func:`choose_rules`; those
+    chosen are inner-joined to the rules that have forward rows.
+    """
+    pool = rules if candidates is None else rules.join(candidates.select("branch"), "branch", "left_semi")
+    chosen = choose_rules(days, pool, anchors, profile, min_cagr, top_n)
+    return forward_results(days, pool, chosen, anchors, profile)
+
+
 def walk_forward_summary(detail: DataFrame, anchors: list[Anchor], keep: DataFrame | None = None) -> DataFrame:
     """One row per anchor: mean back and forward cagr over its chosen rules (null when none).
 

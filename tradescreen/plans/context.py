@@ -18,9 +18,9 @@ from tradescreen.operators.signals import series_days, window_lengths
 from tradescreen import storage
 from tradescreen.functions.rules import GRID_DAYS
 from tradescreen.operators import returns as ret
-from tradescreen.plans.stages import parquet_stage
+from tradescreen.plans.stages import parquet_stage, stage
 from tradescreen.session import apply_job_conf
-from tradescreen.sources import lists
+from tradescreen.sources import files, lists
 from tradescreen.sources.tables import SCHEMAS, Tables, table_path
 
 
@@ -58,13 +58,16 @@ class ScreenContext:
         key = storage.fingerprint(self.spark, [table_path(self.data_dir, n) for n in sorted(SCHEMAS)])
         return storage.job_dir(self.spark, "stages", f"{key}-{code_version()}")
 
+    def output_path(self, name: str) -> str:
+        """Where the job output ``name`` for this data folder is kept."""
+        return storage.job_dir(self.spark, "outputs", hashlib.sha1(self.data_dir.encode()).hexdigest()[:12], name)
+
     def publish(self, df: DataFrame, name: str, fmt: str = "parquet", partition: tuple[str, ...] = ()) -> DataFrame:
         """Write a job's output as the current version of ``name`` for this data folder.
 
         Returns the rows as written where the format keeps their types, else ``df``.
         """
-        folder = hashlib.sha1(self.data_dir.encode()).hexdigest()[:12]
-        path = storage.publish_table(df, storage.job_dir(self.spark, "outputs", folder, name), fmt, partition)
+        path = storage.publish_table(df, self.output_path(name), fmt, partition)
         if fmt != "parquet":
             return df
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -132,8 +135,16 @@ class ScreenContext:
     def grid_series(self) -> DataFrame:
         return self._stored("grid_series", lambda: self.series(self.grid, self.spec_periods(), GRID_DAYS))
 
+    def monthly_by_year(self) -> str:
+        """The stored monthly metrics of every grid rule, in folders by year: the path of the table."""
+        path = f"{self.stage_root}/monthly_metrics"
+        stage(self.spark, path, lambda: ret.monthly_metrics(ret.month_stats(self.grid_series, self.grid)),
+              files.write_monthly, files.read_monthly)
+        return path
+
     @cached_property
     def monthly(self) -> DataFrame:
         """Monthly metrics of every grid rule."""
-        return self._stored("monthly_metrics",
-                            lambda: ret.monthly_metrics(ret.month_stats(self.grid_series, self.grid)))
+        if not self.store_stages:
+            return ret.monthly_metrics(ret.month_stats(self.grid_series, self.grid))
+        return files.read_monthly(self.spark, self.monthly_by_year())

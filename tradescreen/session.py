@@ -6,13 +6,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins and coalesces partitions at
 # run time; the group-limit threshold lets per-anchor top-N selections of up to
-# 10,000 rows use the partial (map-side) top-k instead of a full sort.
+# 10,000 rows use the partial (map-side) top-k instead of a full sort. A union
+# must not claim its parts' partitioning: when partitions are merged at run time,
+# later steps would find the rows of one key in several of them.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

@@ -131,11 +131,17 @@ def publish_table(df: DataFrame, path: str, fmt: str = "parquet", partition: tup
     return f"{path}/{version}"
 
 
+def point_at(spark: SparkSession, path: str, table: str) -> None:
+    """Make a table that is stored elsewhere the current version of ``path``."""
+    write_text(spark, f"{path}/_CURRENT", table)
+
+
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     version = read_text(spark, f"{path}/_CURRENT")
     if version is None:
         return None
-    return spark.read.format(fmt).load(f"{path}/{version.strip()}")
+    version = version.strip()
+    return spark.read.format(fmt).load(version if "/" in version else f"{path}/{version}")
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
