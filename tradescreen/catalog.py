@@ -113,7 +113,8 @@ def build_indicator_panel(spark, data_dir):
     c = _ctx(spark, data_dir)
     symbols = c.universe.where("in_indicator").select("symbol")
     panel = indicator_panel(c.bars, symbols, PANEL_PERIODS)
-    return c.publish(panel.repartition("symbol"), "indicator_panels", partition=("symbol",))
+    panel = panel.repartition("symbol").sortWithinPartitions("symbol", "bar_date", "period")
+    return c.publish(panel, "indicator_panels", partition=("symbol",))
 
 
 # ---- rule tables ------------------------------------------------------------------------------
@@ -141,7 +142,11 @@ def rejected_rules(spark, data_dir):
 # ---- rule evaluation --------------------------------------------------------------------------
 
 def evaluate_daily_returns(spark, data_dir):
+    """Daily factors of every grid rule. They are also stored by year and month, as signal days that expand on reading."""
+    from tradescreen.sources import files
+
     c = _ctx(spark, data_dir)
+    files.write_signal_days(c.grid_series, c.output_path("daily_returns"))
     return daily_returns(c.grid_series, c.grid)
 
 
@@ -401,10 +406,19 @@ def walk_forward(spark, data_dir):
     c = _ctx(spark, data_dir)
     anchors = _geometric_anchors()
     detail = wf.walk_forward_detail(c.grid_series, c.grid, anchors, "geometric", 10.0, 100)
-    detail = c.publish(detail, "walk_forward_detail", partition=("period",))
+    detail = storage.stored(detail, "walk_forward_detail")
+    c.publish(detail.drop("idx"), "walk_forward_detail", partition=("period",))
     return c.publish(wf.walk_forward_summary(detail, anchors), "walk_forward_summary")
 
 
+def nightly_run(spark, data_dir, state_dir: str | None = None):
+    """Refresh stale symbols and redo the study on the new prices; a run without news returns the last results."""
+    from tradescreen.plans.nightly import run_nightly
+
+    c = _ctx(spark, data_dir)
+    return run_nightly(c, AS_OF, state_dir or c.output_path("nightly"), PANEL_PERIODS, _geometric_anchors(), 10.0, 100)
+
+
 def walk_forward_portfolio(spark, data_dir):
     """Daily equity of trading the walk-forward study; the holdings go to the ``portfolio_holdings`` output."""
     from tradescreen.operators.portfolio import portfolio
@@ -469,8 +483,8 @@ def end_to_end_screen(spark, data_dir, job_dir: str | None = None):
     """Raw deliveries to the selection report, each stage stored and reused on restart."""
     from tradescreen.plans.screen_job import run_screen
 
-    job_dir = job_dir or storage.fresh_dir(spark, "end_to_end_screen")
-    return run_screen(_ctx(spark, data_dir), job_dir, BACK, FORWARD, TOP_N, MIN_CAGR, MIN_DAYS_IN_MARKET)
+    c = _ctx(spark, data_dir)
+    return run_screen(c, job_dir or f"{c.stage_root}/end_to_end_screen", BACK, FORWARD, TOP_N, MIN_CAGR, MIN_DAYS_IN_MARKET)
 
 
 def stored_returns_round_trip(spark, data_dir, year: int = 2021, job_dir: str | None = None):

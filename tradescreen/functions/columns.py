@@ -23,14 +23,6 @@ def lower_symbol(col: Column | str) -> Column:
     return F.lower(strip_ws(col))
 
 
-def is_finite(col: Column) -> Column:
-    return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(INF))
-
-
-def nan_to_null(col: Column) -> Column:
-    return F.when(~F.isnan(col), col)
-
-
 def positive(col: Column) -> Column:
     """True only for a non-null, non-NaN value above zero (NaN compares greater than all in Spark)."""
     return F.coalesce(col.isNotNull() & ~F.isnan(col) & (col > 0), F.lit(False))
@@ -38,12 +30,3 @@ def positive(col: Column) -> Column:
 
 def month_start(col: Column | str) -> Column:
     return F.trunc(F.col(col) if isinstance(col, str) else col, "MM")
-
-
-def safe_ratio(num: Column, den: Column, zero_pos=INF) -> Column:
-    """num / den without ANSI division errors: +inf for a positive numerator over 0,
-    -inf for a negative one, null for 0 / 0 or a null operand."""
-    return (F.when(num.isNull() | den.isNull(), F.lit(None).cast("double"))
-            .when(den != 0, num / den)
-            .when(num > 0, F.lit(zero_pos))
-            .when(num < 0, F.lit(-INF)))

@@ -63,7 +63,21 @@ def refresh_bars(watchlists: DataFrame, refresh_log: DataFrame, payloads: DataFr
             .where(F.col("date").between(F.lit(start), F.lit(end)) & positive(F.col("close"))))
     win = F.max(F.struct("requested_at", "payload_id", "open", "high", "low", "close", "volume")).alias("w")
     return (rows.groupBy("symbol", "date").agg(win)
-            .select("symbol", "date", "w.open", "w.high", "w.low", "w.close", "w.volume", "w.payload_id"))
+            .select("symbol", "date", "w.open", "w.high", "w.low", "w.close", "w.volume", "w.payload_id", "w.requested_at"))
+
+
+def current_bars(feed_bars: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Bars of the feed and of loaded responses together.
+
+    Where both have a day of a symbol, the one that landed later is taken whole,
+    the response on a tie. Columns: those that rules are evaluated on.
+    """
+    values = ("open", "high", "low", "close", "volume")
+    feed = feed_bars.select("symbol", "bar_date", F.struct(F.col("fetched_at").alias("landed"), F.lit(0).alias("response"), *values).alias("bar"))
+    rows = loaded.select("symbol", F.col("date").alias("bar_date"),
+                         F.struct(F.col("requested_at").alias("landed"), F.lit(1).alias("response"), *values).alias("bar"))
+    return feed.unionByName(rows).groupBy("symbol", "bar_date").agg(F.max("bar").alias("bar")).select(
+        "symbol", "bar_date", *[f"bar.{v}" for v in values])
 
 
 def loaded_symbols(bars: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -30,10 +30,8 @@ def run_refresh(watchlists: DataFrame, refresh_log: DataFrame, payloads: DataFra
     bars = refresh.refresh_bars(watchlists, log, payloads, as_of)
     stale = refresh.stale_symbols(watchlists, log, as_of)
     storage.publish_table(rejected_payloads(payloads), f"{job_dir}/quarantine")
-    files.write_per_key(bars, f"{job_dir}/bars", "symbol", "date", fmt="csv")
-    stored = spark.read.option("header", True).schema(
-        "date date, open double, high double, low double, close double, volume bigint, payload_id bigint"
-    ).csv(f"{job_dir}/bars").join(stale.selectExpr("upper(symbol) AS symbol"), "symbol", "left_semi")
+    files.write_per_key(bars.drop("requested_at"), f"{job_dir}/bars", "symbol", "date", fmt="csv")
+    stored = files.read_price_folder(spark, f"{job_dir}/bars").join(stale.selectExpr("upper(symbol) AS symbol"), "symbol", "left_semi")
     loaded = refresh.loaded_symbols(bars, as_of)
     storage.publish_table(refresh.upsert_refresh_log(log, loaded), log_path)
     return stored.select("symbol", "date", "open", "high", "low", "close", "volume", "payload_id")

@@ -8,7 +8,6 @@ recomputes only the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradescreen.operators import returns as ret
 from tradescreen.operators import selection as sel
@@ -45,7 +44,3 @@ def run_screen(ctx: ScreenContext, job_dir: str, back, forward, top_n: int, min_
                  lambda: sel.back_forward_selection(monthly, back, forward, top_n, min_cagr, min_days_in_market),
                  files.write_report_csv,
                  lambda s, p: s.read.schema(report_schema).option("header", True).csv(p))
-
-
-def committed_rule_list(ctx: ScreenContext, job_dir: str) -> DataFrame:
-    return ctx.spark.read.parquet(f"{job_dir}/rules").select(F.col("branch"))

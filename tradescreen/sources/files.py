@@ -29,6 +29,23 @@ def write_per_key(df: DataFrame, path: str, key: str, order: str, fmt: str = "cs
     writer.save(path)
 
 
+def read_price_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Price rows of a folder with one ``symbol=<S>`` folder of CSV files per symbol; no rows if it holds none."""
+    return spark.read.option("header", True).schema(
+        "date date, open double, high double, low double, close double, volume bigint, payload_id bigint, symbol string").csv(path)
+
+
+def write_signal_days(series: DataFrame, path: str) -> None:
+    """The signal series by year and month; only the months present in ``series`` are replaced.
+
+    This is how daily factors are stored: the factor of any rule on a day follows
+    from the day's change and extremes, so one row serves all rules of a series,
+    and :func:`tradescreen.operators.signals.daily_returns` expands it on reading.
+    """
+    staged = series.withColumn("year", F.year("bar_date")).withColumn("month", F.month("bar_date"))
+    _dynamic(staged.sortWithinPartitions("year", "month")).partitionBy("year", "month").parquet(path)
+
+
 def write_daily_returns(df: DataFrame, path: str) -> None:
     """Daily factors partitioned by year and month (month not zero-padded).
 
@@ -59,11 +76,6 @@ def read_monthly(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("year")
 
 
-def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    """Replace a text file set with one line per row (e.g. the rule list)."""
-    df.select(column).write.mode("overwrite").text(path)
-
-
 def write_report_csv(df: DataFrame, path: str) -> None:
     """A small report as one CSV file with a header (the report is bounded by its top-N)."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradescreen.functions.columns import clean_symbol
+from tradescreen.functions.columns import clean_symbol, strip_ws
 
 BAR_OBJECT = T.StructType([
     T.StructField("date", T.StringType()),
@@ -37,7 +37,7 @@ def _parsed(payloads: DataFrame) -> DataFrame:
     # from_json yields a struct of nulls for text that is not a JSON object, so
     # try_parse_json tells valid JSON objects from malformed or cut-off text.
     is_object = F.col("body").isNotNull() & F.expr("try_parse_json(body) IS NOT NULL") & \
-        F.trim(F.col("body")).startswith("{")
+        strip_ws("body").startswith("{")
     return once.select("payload_id", "symbol", "requested_at", "http_status", "body",
                        body.alias("j"), is_object.alias("is_object"))
 
