@@ -77,9 +77,9 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, texts):
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)] + [(7, None)],
                                       "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.first_word for r in decontamination.benchmark_overlaps(texts(rows), benchmark).collect()}
-    assert found == {(1, 0): 2000, (2, 0): 30, (3, 1): 9}
+    assert found == {(1, 0): 2000, (2, 0): 30, (3, 1): 9, (4, 2): 0}
     left = decontamination.without_benchmark_passages(texts(rows), benchmark)
-    assert sorted(r.doc_id for r in left.collect()) == [0, 4, 5, 6, 7] and left.columns == ["doc_id", "text", "words", "node"]
+    assert sorted(r.doc_id for r in left.collect()) == [0, 5, 6, 7] and left.columns == ["doc_id", "text", "words", "node"]
 
 
 def test_benchmark_passages_are_found_wherever_words_are_replaced(spark, texts):
@@ -95,6 +95,24 @@ def test_benchmark_passages_are_found_wherever_words_are_replaced(spark, texts):
     assert sorted((row.doc_id, row.item_id) for row in found) == [(i, i) for i in range(len(items))]
 
 
+@pytest.mark.parametrize("most_sent", [decontamination.BROADCAST_SEEDS, 0])
+def test_short_and_unspaced_items_are_found_whole(spark, texts, monkeypatch, most_sent):
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", most_sent)  # none sent: seeds are shuffled
+    pick = random.Random(9)
+    chinese = "中文文本没有空格也必须找到这一段完整内容"
+    items = [*(" ".join(sentence(pick, size)) for size in (1, 2, 5, 9, 12)), chinese, "ภาษาไทย", "日本"]
+    around = [" ".join(sentence(pick, 300)) for _ in range(2)]
+    rows = [f"{around[0]} {item}, {around[1]}" for item in items] + [chinese[:9], " ".join(items[3].split()[:-1]), around[0]]
+    rows[5] = f"前面的话{chinese}后面的话"
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(texts(rows), benchmark).collect()}
+    assert found == {(i, i) for i in range(len(items))}
+    left = {r.doc_id for r in decontamination.without_benchmark_passages(texts(rows), benchmark).collect()}
+    assert {0, 1, 7, 8, 9, 10} <= left and not left & {2, 3, 4, 5}  # phrases of a few words don't count against a document
+    assert decontamination.benchmark_overlaps(texts(rows), benchmark.limit(0)).collect() == []
+    assert decontamination.benchmark_overlaps(texts([]), benchmark).collect() == []
+
+
 def test_elias_fano_holds_and_finds():
     numbers = np.random.default_rng(2)
     for count, bits in ((0, 8), (1, 3), (900, 12), (4000, 58)):

@@ -87,7 +87,7 @@ def test_languages_are_told_apart(spark, texts):
     training = spark.createDataFrame([*rows, (998, None, "en"), (999, "12", None)], "doc_id long, text string, lang string")
     dictionaries = language_id.language_dictionaries(training)
     assert sorted(dictionaries) == ["de", "en"]
-    unseen = [*made_up_texts("en", 10, 7), *made_up_texts("de", 10, 8), None, "", "123 !"]
+    unseen = [*made_up_texts("en", 10, 7), *made_up_texts("de", 10, 8), None, "", "½ ² ①"]
     found = by_id(language_id.identify_languages(texts(unseen), dictionaries))
     assert [found[i].lang_pred for i in range(23)] == ["en"] * 10 + ["de"] * 10 + ["und"] * 3
     assert [i for i in found if found[i].rejected] == [20, 21, 22]

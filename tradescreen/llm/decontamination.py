@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradescreen.llm.text import join_ids
+from tradescreen.llm.text import join_ids, stored
 
 MASKS = ("11101", "11000101", "1000100101", "1100001001")
 """Positions of a run that a seed looks at (1) or ignores (0). Together they hit every passage of ten words or more with
 up to a fifth of its words replaced, wherever these are, and every one with each fourth word replaced."""
-SHORTEST, SPAN = min(map(len, MASKS)), max(map(len, MASKS))
+SPAN = max(map(len, MASKS))
+"""Items with fewer words are looked for as they are, all words in a row."""
 MARGIN = 16
 """Words compared on either side of a hit."""
 PART_WORDS = 256
@@ -25,34 +26,58 @@ LEAST_WORDS = 12
 """Equal words, in place, that make an overlap; of shorter items, four fifths of their words."""
 BROADCAST_SEEDS = 2_000_000
 """Most benchmark seeds (64 MB) that are sent to all executors; more are joined by a shuffle."""
+PHRASE = 5
+"""Items with fewer words are everyday phrases: they are found, but don't make a document unfit for training."""
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+"""Characters of scripts that put no spaces between words. Each counts as a word."""
 
 
 def _words(text: Column) -> Column:
     """Lower-cased runs of letters and digits; empty for null and wordless texts."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    text = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    return F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _seeds(texts: DataFrame, key: str) -> DataFrame:
-    """A row per run of words and mask: ``key``, ``size`` (words in the text), ``part``, ``first``, ``at``, ``seed``.
+def _parts(texts: DataFrame, key: str, shortest: int) -> DataFrame:
+    """Texts in parts of bounded length, so that no row carries a long text.
 
-    Texts are handled in parts of bounded length, so that no row carries a long
-    text. ``part`` has the words around the run, which begins at its place
-    ``at``; ``first`` is the place of the part's first word in the text.
+    Columns: ``key``, ``size`` (words in the text), ``first`` (place of the part's
+    first word in the text), ``lead`` (words before the first run), ``part``.
     """
     words = F.col("words")
-    parts = F.transform(F.sequence(F.lit(0), F.size(words) - SHORTEST, F.lit(PART_WORDS)), lambda start: F.struct(
+    parts = F.transform(F.sequence(F.lit(0), F.size(words) - shortest, F.lit(PART_WORDS)), lambda start: F.struct(
         F.greatest(start - MARGIN, F.lit(0)).alias("first"), F.least(start, F.lit(MARGIN)).alias("lead"),
         F.slice(words, F.greatest(start - MARGIN, F.lit(0)) + 1,
                 F.least(start, F.lit(MARGIN)) + PART_WORDS + SPAN - 1 + MARGIN).alias("part")))
-    cut = (texts.select(key, _words(F.col("text")).alias("words")).where(F.size(words) >= SHORTEST)
-           .select(key, F.size(words).alias("size"), F.explode(parts).alias("cut")).select(key, "size", "cut.*"))
-    last = F.least(F.col("lead") + PART_WORDS - 1, F.size("part") - SHORTEST)
-    runs = cut.select(key, "size", "part", "first", F.explode(F.sequence("lead", last)).alias("at"))
+    return (texts.select(key, _words(F.col("text")).alias("words")).where(F.size(words) >= shortest)
+            .select(key, F.size(words).alias("size"), F.explode(parts).alias("cut")).select(key, "size", "cut.*"))
+
+
+def _seeds(parts: DataFrame, masks: list[str]) -> DataFrame:
+    """The parts with a row per run of words and mask: its place ``at`` in the part, the ``mask``'s number and the ``seed``."""
+    last = F.least(F.col("lead") + PART_WORDS - 1, F.size("part") - min(map(len, masks)))
+    runs = parts.select("*", F.explode(F.sequence("lead", last)).alias("at"))
     # a mask that reaches beyond the text gives null, which the join drops
     hashes = [F.when(F.col("at") + len(mask) <= F.size("part"), F.xxhash64(
-        F.lit(number), *[F.get("part", F.col("at") + k) for k in range(len(mask)) if mask[k] == "1"]))
-              for number, mask in enumerate(MASKS)]
-    return runs.select("*", F.explode(F.array(*hashes)).alias("seed"))
+        F.lit(mask), *[F.get("part", F.col("at") + k) for k in range(len(mask)) if mask[k] == "1"])) for mask in masks]
+    return runs.select("*", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
+
+
+def _hits(docs: DataFrame, items: DataFrame, masks: list[str]) -> DataFrame:
+    """Runs of documents and items with equal seeds, with the words around both."""
+    whole = F.array(*[F.lit(len(mask) if "0" not in mask else 0) for mask in masks])  # items that a mask is for, by their words
+    fits = F.when(F.col("item_size") < SPAN, F.get(whole, "mask") == F.col("item_size")).otherwise(F.get(whole, "mask") == 0)
+    parts = _parts(items, "item_id", 1).select("item_id", F.col("size").alias("item_size"), F.col("first").alias("item_first"), "lead", "part")
+    seeds = _seeds(parts, masks).where(fits).select("item_id", "item_size", "item_first", F.col("at").alias("item_at"), "seed",
+                                                    F.col("part").alias("item_part"))
+    texts = _parts(docs, "doc_id", min(map(len, masks)))
+    if seeds.count() <= BROADCAST_SEEDS:
+        return _seeds(texts, masks).join(F.broadcast(seeds), "seed")
+    # the words stay behind when seeds are shuffled, and are fetched for the hits alone
+    found = _seeds(texts, masks).select("doc_id", "first", "at", "seed").join(seeds.drop("item_part"), "seed")
+    words = parts.select("item_id", "item_first", F.col("part").alias("item_part"))
+    return stored(found, "seed_hits").join(texts, ["doc_id", "first"]).join(words, ["item_id", "item_first"])
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -62,14 +87,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``text``; other columns are ignored. Case and punctuation don't matter.
     There is one row per document and item, with the largest number of equal
     words around a hit and the position in the document (from 0) where the
-    item's text begins there. Items of fewer than ``SPAN`` words, null and
-    empty ones are found nowhere.
+    item's text begins there. Repeated rows count once. Items of fewer than
+    ``SPAN`` words are found where all their words are; null and wordless ones
+    nowhere. Empty tables give no rows.
     """
-    seeds = _seeds(benchmark, "item_id").where(F.col("size") >= SPAN).select(
-        "item_id", F.col("size").alias("item_size"), F.col("part").alias("item_part"), F.col("first").alias("item_first"),
-        F.col("at").alias("item_at"), "seed")
-    seeds = F.broadcast(seeds) if seeds.count() <= BROADCAST_SEEDS else seeds
-    hits = _seeds(docs, "doc_id").join(seeds, "seed")
+    size = F.size(_words(F.col("text")))
+    short = sorted(row.size for row in benchmark.select(size.alias("size")).where((F.col("size") > 0) & (F.col("size") < SPAN)).distinct().collect())
+    hits = _hits(docs, benchmark, [*MASKS, *("1" * n for n in short)])
 
     before = F.least(F.lit(MARGIN), "at", "item_at")
     equal = F.zip_with(F.slice("part", F.col("at") - before + 1, before + SPAN + MARGIN),
@@ -87,5 +111,6 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark passage."""
-    return join_ids(docs, benchmark_overlaps(docs, benchmark), "left_anti")
+    """The documents, with all their columns, that hold no passage of a benchmark item of ``PHRASE`` words or more."""
+    items = benchmark.where(F.size(_words(F.col("text"))) >= PHRASE)
+    return join_ids(docs, benchmark_overlaps(docs, items), "left_anti")

@@ -17,8 +17,12 @@ SAMPLE_TEXTS = 256
 DICTIONARY_BYTES = 65_536
 CHUNK_BYTES = 4096
 """Long texts are compressed in chunks, so that the dictionary matters throughout."""
-LEVEL = 12
-"""Lower levels take less time, but pick the wrong language for more of the short texts."""
+LEVEL = 6
+SHORT_BYTES, SHORT_LEVEL = 512, 12
+"""Texts up to this length are compressed harder: at the lower level, 15% of texts of 30 letters get the wrong language
+instead of 3%. On long texts the levels do equally well, and the higher one takes twice the time."""
+TELLING_BYTES = 64
+"""Shorter texts say too little for a narrow margin to count against them: "ok then" fits all languages equally."""
 LEAST_MARGIN = 0.025
 """How much larger the runner-up's result must be, as a share of the best one. Random letters stay below it, as their
 compressed size hardly depends on the language. The margin grows with what a text says, so repeated words don't count."""
@@ -55,23 +59,25 @@ class LanguageJudge:
 
     def __init__(self, dictionaries: dict[str, bytes], least_margin: float) -> None:
         self.names, self.least_margin = list(dictionaries), least_margin
-        self.coders = [_coder(content) for content in dictionaries.values()]
+        self.usual, self.fine = ([_coder(content, level) for content in dictionaries.values()]
+                                 for level in (LEVEL, SHORT_LEVEL))
 
     def __call__(self, text: str | None) -> tuple[str, float, bool]:
         if not self.names or not text or not has_letter(text):
             return UNKNOWN, 0.0, True
         data = text.lower().encode("utf-8")
         chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
-        sizes = np.array([sum(len(coder.compress(chunk)) for chunk in chunks) for coder in self.coders])
+        coders = self.usual if len(data) > SHORT_BYTES else self.fine
+        sizes = np.array([sum(len(coder.compress(chunk)) for chunk in chunks) for coder in coders])
         behind = sizes - sizes.min()
-        narrow = bool((behind < max(1, self.least_margin * sizes.min())).sum() > 1)
+        narrow = len(data) >= TELLING_BYTES and bool((behind < max(1, self.least_margin * sizes.min())).sum() > 1)
         return self.names[int(np.argmin(sizes))], float(1 / np.exp(-behind / 2.0).sum()), narrow
 
 
-def _coder(content: bytes) -> zstandard.ZstdCompressor:
+def _coder(content: bytes, level: int) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False)
+    dictionary.precompute_compress(level=level)
+    return zstandard.ZstdCompressor(level=level, dict_data=dictionary, write_content_size=False)
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN) -> DataFrame:
@@ -81,8 +87,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
     ``doc_id``, ``lang_pred``, ``score`` (0 to 1, from how far the other
     languages are behind) and ``rejected``: true if the runner-up's compressed
     size is less than ``least_margin`` (a share) above the best one or equal to
-    it. Ties go to the first name in the alphabet; repeated rows are judged each
-    by itself. Texts that are null or have no letter get ``und``,
+    it, unless the text is shorter than ``TELLING_BYTES``. Ties go to the first
+    name in the alphabet; repeated rows are judged each by itself. Texts that are null or have no letter get ``und``,
     score 0, and are rejected, as are all texts when there are no dictionaries.
     """
     sent = docs.sparkSession.sparkContext.broadcast(dictionaries)
