@@ -28,14 +28,14 @@ BROADCAST_SEEDS = 2_000_000
 """Most benchmark seeds (64 MB) that are sent to all executors; more are joined by a shuffle."""
 PHRASE = 5
 """Items with fewer words are everyday phrases: they are found, but don't make a document unfit for training."""
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
-"""Characters of scripts that put no spaces between words. Each counts as a word."""
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF])"
+"""Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han. Each counts as a word."""
 
 
 def _words(text: Column) -> Column:
     """Lower-cased runs of letters and digits; empty for null and wordless texts."""
     text = F.lower(F.coalesce(text, F.lit("")))
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    spaced = F.when((F.octet_length(text) > F.length(text)) & text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
     return F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
