@@ -68,6 +68,10 @@ def bar_gaps(spark, data_dir):
     return bars_ops.bar_gaps(_ctx(spark, data_dir).bars)
 
 
+def rebase_bars(spark, data_dir):
+    return bars_ops.rebase_bars(_ctx(spark, data_dir).feed)
+
+
 def late_deliveries(spark, data_dir):
     return bars_ops.late_deliveries(_ctx(spark, data_dir).feed)
 
@@ -194,6 +198,12 @@ def rule_signal_counts(spark, data_dir):
     return ret.signal_counts(c.grid_series, c.grid)
 
 
+def signal_horizons(spark, data_dir):
+    """Mean return 1 to 20 trading days after each rule's signals, and after any day."""
+    c = _ctx(spark, data_dir)
+    return ret.signal_horizons(c.grid_series, c.grid, c.bars)
+
+
 def equity_drawdown_curve(spark, data_dir):
     c = _ctx(spark, data_dir)
     return ret.equity_curve(c.grid_series, c.grid)
@@ -432,6 +442,18 @@ def walk_forward_portfolio(spark, data_dir):
     return result
 
 
+def walk_forward_hindsight(spark, data_dir):
+    """The study's choices next to those possible with the deliveries landed by each anchor."""
+    from tradescreen.operators.hindsight import compare_choices, known_choice
+
+    wf = _wf()
+    c = _ctx(spark, data_dir)
+    anchors = _geometric_anchors()
+    known = known_choice(c.feed, c.grid, anchors, c.spec_periods(), 10.0, 100)
+    hindsight = wf.choose_rules(c.grid_series, c.grid, anchors, "geometric", 10.0, 100)
+    return compare_choices(c.grid_series, c.grid, known, hindsight, anchors)
+
+
 def walk_forward_month_end(spark, data_dir):
     wf = _wf()
     c = _ctx(spark, data_dir)

@@ -37,10 +37,14 @@ def merge_bar_feed(feed: DataFrame) -> DataFrame:
     identical, so they cannot change the winner. ``close`` is the adjusted close.
     ``max`` over a struct is an ordinary aggregate with map-side partial merge.
     """
-    valid = with_validity(feed).where("valid")
+    return latest_bars(with_validity(feed).where("valid"), "symbol", "bar_date")
+
+
+def latest_bars(valid: DataFrame, *key: str) -> DataFrame:
+    """The bar of the latest delivery for each value of ``key``, from valid feed rows."""
     winner = F.max(F.struct("fetched_at", "fetch_id", "open", "high", "low", "adj_close", "volume")).alias("w")
-    return (valid.groupBy("symbol", "bar_date").agg(winner)
-            .select("symbol", "bar_date", "w.open", "w.high", "w.low",
+    return (valid.groupBy(*key).agg(winner)
+            .select(*key, "w.open", "w.high", "w.low",
                     F.col("w.adj_close").alias("close"), "w.volume", "w.fetch_id", "w.fetched_at"))
 
 
@@ -51,6 +55,31 @@ def quarantined_rows(feed: DataFrame) -> DataFrame:
                     "open", "high", "low", "close", "adj_close", "volume", "fetched_at", "reason"))
 
 
+def rebase_bars(feed: DataFrame) -> DataFrame:
+    """Current bars with all closes of a symbol on the basis of its last bar.
+
+    Each delivery adjusts its closes as of its own time, so a dividend between
+    two deliveries looks like a price move where their bars meet. There, the
+    earlier closes are multiplied by the median ratio of both deliveries' closes
+    over the days they share. ``linked`` is false where they share none.
+    """
+    valid = with_validity(feed).where("valid").select("symbol", "fetch_id", "bar_date", "adj_close").distinct()
+    by_day = Window.partitionBy("symbol").orderBy("bar_date")
+    steps = latest_bars(with_validity(feed).where("valid"), "symbol", "bar_date").select(
+        "symbol", "bar_date", "close", F.col("fetch_id").alias("later"), F.lag("fetch_id").over(by_day).alias("earlier"))
+    meeting = steps.where("earlier != later").select("symbol", "earlier", "later").distinct()
+    before = valid.select("symbol", F.col("fetch_id").alias("earlier"), "bar_date", F.col("adj_close").alias("old"))
+    after = valid.select("symbol", F.col("fetch_id").alias("later"), "bar_date", F.col("adj_close").alias("new"))
+    ratios = (meeting.join(before, ["symbol", "earlier"]).join(after, ["symbol", "later", "bar_date"])
+              .groupBy("symbol", "earlier", "later").agg(F.median(F.col("new") / F.col("old")).alias("ratio")))
+    later_bars = Window.partitionBy("symbol").orderBy(F.desc("bar_date")).rowsBetween(Window.unboundedPreceding, -1)
+    same_basis = F.col("earlier").isNull() | (F.col("earlier") == F.col("later"))
+    return (steps.join(ratios, ["symbol", "earlier", "later"], "left")
+            .withColumn("factor", F.coalesce(F.product(F.coalesce("ratio", F.lit(1.0))).over(later_bars), F.lit(1.0)))
+            .select("symbol", "bar_date", F.col("close").alias("delivered_close"), (F.col("close") * F.col("factor")).alias("close"),
+                    (same_basis | F.col("ratio").isNotNull()).alias("linked")))
+
+
 def daily_pct_change(bars: DataFrame) -> DataFrame:
     """close / previous bar's close - 1 on each symbol's own trading days."""
     w = Window.partitionBy("symbol").orderBy("bar_date")

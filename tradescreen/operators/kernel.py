@@ -343,6 +343,39 @@ def timing_significance(days: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame
     return out if len(days) else out[:0]
 
 
+def signal_horizons(days: pd.DataFrame, rules: pd.DataFrame, horizons: int) -> pd.DataFrame:
+    """Per rule of a series and horizon: signals with a bar that many rows later, and the traded ticker's returns until then.
+
+    Days are sorted by their extreme once per horizon; running sums from the far
+    end then answer every threshold.
+    """
+    days = days.sort_values("day", kind="stable")
+    close = days["close"].to_numpy(dtype=float)
+    shape = (len(rules), horizons)
+    signals, total, wins = np.zeros(shape, np.int64), np.zeros(shape), np.zeros(shape, np.int64)
+    any_day = np.full(horizons, np.nan)
+    sides = list(_signal_inputs(days, rules))
+    for h in range(1, min(horizons, len(close) - 1) + 1):
+        later, now = close[h:], close[:-h]
+        change, won = later / now - 1, later > now
+        any_day[h - 1] = change.mean()
+        for chosen, threshold, today, _ in sides:
+            order = np.argsort(today[:-h], kind="stable")
+            first = np.searchsorted(today[order], threshold, side="right")
+            signals[chosen, h - 1] = len(order) - first
+            for out, values in ((total, change), (wins, won)):
+                above = np.append(np.cumsum(values[order[::-1]])[::-1], 0)
+                out[chosen, h - 1] = above[first]
+    seen = np.maximum(signals, 1)
+    missing = signals == 0
+    out = pd.DataFrame({
+        "branch": np.repeat(rules["branch"].to_numpy(dtype=object), horizons),
+        "horizon": np.tile(np.arange(1, horizons + 1, dtype=np.int32), len(rules)), "signals": signals.ravel(),
+        "mean_return": pd.Series((total / seen).ravel()).mask(missing.ravel()),
+        "win_share": pd.Series((wins / seen).ravel()).mask(missing.ravel()), "any_day_return": np.tile(any_day, len(rules))})
+    return out if len(days) else out[:0]
+
+
 def equity_curve(days: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
     """Running equity, running peak and drawdown of every rule on every calendar day of the series."""
     if days.empty or rules.empty:

@@ -165,6 +165,21 @@ def rule_significance(days: DataFrame, rules: DataFrame) -> DataFrame:
     return tested.join(corrected.select("p_value", "q_value"), "p_value").select("branch", "gross_return", "hold_return", "p_value", "q_value")
 
 
+def signal_horizons(days: DataFrame, rules: DataFrame, bars: DataFrame, horizons: int = 20) -> DataFrame:
+    """How long each rule's signal stays useful: the traded ticker's mean return 1 to ``horizons`` shared trading days later.
+
+    ``any_day_return`` is the mean over all days, signal or not, to compare with.
+    """
+    close = bars.select(F.col("symbol").alias("trading_ticker"), "bar_date", "close")
+    priced = days.drop("close").join(close, ["trading_ticker", "bar_date"])
+
+    def run(own_days, own_rules):
+        return kernel.signal_horizons(own_days, own_rules, horizons)
+
+    return _cogroup(priced, rules, run, "branch string, horizon int, signals long, mean_return double, win_share double, any_day_return double",
+                    (*EXTREMES, "close"))
+
+
 def equity_curve(days: DataFrame, rules: DataFrame) -> DataFrame:
     """Running equity, peak and drawdown of every rule on every day of its calendar."""
     curve = _cogroup(days, rules, kernel.equity_curve, kernel.CURVE_SCHEMA)

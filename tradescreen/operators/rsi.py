@@ -19,22 +19,23 @@ from tradescreen.session import compute_partitions
 RSI_SCHEMA = "symbol string, bar_date date, period int, rsi double"
 
 
-def rsi_matrix(close: np.ndarray, periods: np.ndarray) -> np.ndarray:
-    """RSI for every bar (rows) and period (columns), rounded half to even to 0.1.
+def smoothed_moves(close: np.ndarray, periods: np.ndarray, before=None) -> tuple[np.ndarray, np.ndarray]:
+    """Smoothed gains and losses after every bar (rows) for every period (columns).
 
-    Rows before index ``p - 1`` are NaN (null). A bar with no loss in the
-    smoothed average (``D == 0``) has RSI 100.
+    ``before`` holds the close and the smoothed gains and losses of the bar
+    before the first one; without it the series starts here.
     """
     n = len(close)
     p = periods.astype(float)
     change = np.zeros(n)
-    if n > 1:
-        change[1:] = close[1:] - close[:-1]
+    change[1:] = close[1:] - close[:-1]
+    up, down = np.zeros((2, len(p)))
+    if before is not None and n:
+        last_close, up, down = before
+        change[0] = close[0] - last_close
     gain = np.maximum(change, 0.0)
     loss = np.maximum(-change, 0.0)
     keep = 1.0 - 1.0 / p
-    up = np.zeros(len(p))
-    down = np.zeros(len(p))
     ups = np.empty((n, len(p)))
     downs = np.empty((n, len(p)))
     for i in range(n):
@@ -42,14 +43,28 @@ def rsi_matrix(close: np.ndarray, periods: np.ndarray) -> np.ndarray:
         down = keep * down + loss[i] / p
         ups[i] = up
         downs[i] = down
+    return ups, downs
+
+
+def relative_strength(ups: np.ndarray, downs: np.ndarray, periods: np.ndarray, first: int = 0) -> np.ndarray:
+    """RSI from smoothed gains and losses, rounded half to even to 0.1.
+
+    ``first`` is the place of the first row in the whole series: rows before
+    place ``p - 1`` are NaN (null). A bar with no smoothed loss has RSI 100.
+    """
     with np.errstate(divide="ignore", invalid="ignore"):
         raw = np.where(downs == 0.0, 100.0, 100.0 - 100.0 / (1.0 + ups / downs))
     out = np.rint(raw * 10.0) / 10.0
-    idx = np.arange(n)[:, None]
-    out[idx < (periods[None, :] - 1)] = np.nan
+    place = first + np.arange(len(ups))[:, None]
+    out[place < (periods[None, :] - 1)] = np.nan
     return out
 
 
+def rsi_matrix(close: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """RSI for every bar (rows) of a whole series and every period (columns)."""
+    return relative_strength(*smoothed_moves(close, periods), periods)
+
+
 def _rsi_group(periods: list[int]):
     per = np.asarray(sorted(periods), dtype=np.int64)
 

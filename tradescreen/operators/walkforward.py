@@ -99,11 +99,16 @@ PROFILE_FIELDS = {
 
 def window_metrics(days: DataFrame, rules: DataFrame, anchors: list[Anchor], side: str, profile: str) -> DataFrame:
     """Metrics of every rule over each anchor's back or forward window: (idx, branch, metrics)."""
-    spark = days.sparkSession
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; expected one of {sorted(PROFILES)}")
     stats = (ret.window_stats(days, rules, _side_windows(anchors, side), PROFILE_FIELDS[profile])
              .withColumnRenamed("win", "idx"))
+    return window_profile(stats, anchors, side, profile)
+
+
+def window_profile(stats: DataFrame, anchors: list[Anchor], side: str, profile: str) -> DataFrame:
+    """The metrics of a profile from the summaries of rules over the anchors' windows."""
+    spark = stats.sparkSession
     lengths = spark.createDataFrame(
         [(i, (b - a).days + 1) for i, a, b in _side_windows(anchors, side)], "idx long, w_days int").coalesce(1)
     stats = stats.join(F.broadcast(lengths), "idx")
@@ -117,12 +122,16 @@ def window_metrics(days: DataFrame, rules: DataFrame, anchors: list[Anchor], sid
 
 
 def choose_rules(days: DataFrame, rules: DataFrame, anchors: list[Anchor], profile: str, min_cagr: float, top_n: int) -> DataFrame:
-    """The rules each anchor picks on its back window: ``idx``, ``branch``, ``cagr_back``, ``romad_back``.
+    """The rules each anchor picks on its back window (see :func:`best_rules`)."""
+    return best_rules(window_metrics(days, rules, anchors, "back", profile), min_cagr, top_n)
+
+
+def best_rules(back: DataFrame, min_cagr: float, top_n: int) -> DataFrame:
+    """Each anchor's best rules by their back metrics: ``idx``, ``branch``, ``cagr_back``, ``romad_back``.
 
     Rules with back rows and back cagr >= min_cagr are ranked per anchor by back
     romad, +inf first and null last, ties by branch; the top N are chosen.
     """
-    back = window_metrics(days, rules, anchors, "back", profile)
     rank = Window.partitionBy("idx").orderBy(F.desc_nulls_last("romad"), "branch")
     chosen = (back.where(F.col("cagr") >= min_cagr)
               .withColumn("rn", F.row_number().over(rank)).where(F.col("rn") <= top_n)
@@ -130,13 +139,18 @@ def choose_rules(days: DataFrame, rules: DataFrame, anchors: list[Anchor], profi
     return storage.stored(chosen, "chosen_rules")  # read more than once; the back windows are costly
 
 
-def forward_results(days: DataFrame, rules: DataFrame, chosen: DataFrame, anchors: list[Anchor], profile: str) -> DataFrame:
-    """The chosen rules that have forward rows, with ``period`` and their forward cagr and romad."""
+def with_forward_metrics(days: DataFrame, rules: DataFrame, chosen: DataFrame, anchors: list[Anchor], profile: str) -> DataFrame:
+    """The chosen (``idx``, ``branch``) rows that have forward rows, with their forward cagr and romad."""
     fwd_rules = rules.join(chosen.select("branch").distinct(), "branch", "left_semi")
     fwd = (window_metrics(days, fwd_rules, anchors, "forward", profile)
            .select("idx", "branch", F.col("cagr").alias("cagr_forward"), F.col("romad").alias("romad_forward")))
+    return chosen.join(fwd, ["idx", "branch"])
+
+
+def forward_results(days: DataFrame, rules: DataFrame, chosen: DataFrame, anchors: list[Anchor], profile: str) -> DataFrame:
+    """The chosen rules that have forward rows, with ``period`` and their forward cagr and romad."""
     table = anchors_table(days.sparkSession, anchors)
-    return (chosen.join(fwd, ["idx", "branch"])
+    return (with_forward_metrics(days, rules, chosen, anchors, profile)
             .join(F.broadcast(table.select("idx", "anchor")), "idx")
             .select("idx", F.date_format("anchor", "yyyy-MM").alias("period"), "branch", "cagr_back", "romad_back",
                     "cagr_forward", "romad_forward"))

@@ -35,6 +35,49 @@ def read_price_folder(spark: SparkSession, path: str) -> DataFrame:
         "date date, open double, high double, low double, close double, volume bigint, payload_id bigint, symbol string").csv(path)
 
 
+PRICE_FILE_HEADER = "date,open,high,low,close,volume"
+REFRESH_LOG_FILE = "last_updated.csv"
+
+
+def _unescaped(name):
+    """Percent escapes resolved; null if one is malformed. A plus sign stays."""
+    return F.try_url_decode(F.regexp_replace(name, r"\+", "%2B"))
+
+
+def _price_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a price-file folder: ``file``, ``line``, whether its file has the price header, and the parsed fields."""
+    name = _unescaped("_metadata.file_name")  # given as part of a URI
+    text = (spark.read.option("pathGlobFilter", "*.csv").text(path).select(name.alias("file"), F.trim(F.regexp_replace("value", "\r$", "")).alias("line"))
+            .where((F.col("file") != REFRESH_LOG_FILE) & (F.col("line") != "")))
+    is_header = F.col("line") == PRICE_FILE_HEADER
+    price_files = text.where(is_header).select("file").distinct().withColumn("is_price_file", F.lit(True))
+    fields = F.from_csv("line", "day string, open double, high double, low double, close double, volume bigint, unparsed string",
+                        {"columnNameOfCorruptRecord": "unparsed"})
+    day = F.regexp_extract("fields.day", r"^(\d{8}) 00:00$", 1)
+    return (text.where(~is_header).join(price_files, "file", "left").withColumn("fields", fields)
+            .withColumn("date", F.to_date(F.try_to_timestamp(F.when(day != "", day), F.lit("yyyyMMdd"))))
+            .withColumn("reason", F.when(F.col("is_price_file").isNull(), "file has no price header")
+                        .when(F.col("fields.unparsed").isNotNull(), "fields can't be parsed")
+                        .when(F.col("date").isNull(), "date can't be parsed")))
+
+
+def read_price_files(spark: SparkSession, path: str) -> DataFrame:
+    """Bars of a folder with one ``<symbol>.csv`` per ticker, dates written as ``YYYYMMDD 00:00``.
+
+    The symbol is the file name, percent escapes resolved, in upper case. Lines
+    that can't be parsed are left out; :func:`unreadable_price_lines` lists them.
+    The folder's refresh log is not read as prices.
+    """
+    name = F.regexp_replace("file", r"\.csv$", "")
+    return (_price_lines(spark, path).where("reason is null")
+            .select(F.upper(F.coalesce(_unescaped(name), name)).alias("symbol"), "date", *[f"fields.{c}" for c in ("open", "high", "low", "close", "volume")]))
+
+
+def unreadable_price_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a price-file folder that :func:`read_price_files` leaves out: ``file``, ``line`` and ``reason``."""
+    return _price_lines(spark, path).where("reason is not null").select("file", "line", "reason")
+
+
 def write_signal_days(series: DataFrame, path: str) -> None:
     """The signal series by year and month; only the months present in ``series`` are replaced.
 
