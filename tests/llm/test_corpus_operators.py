@@ -156,6 +156,20 @@ def test_archives_return_every_page(spark, tmp_path):
     assert {i: row.refers_to for i, row in found.items() if row.record_type == "revisit"} == {1: 9, 2: 9}
 
 
+def test_a_damaged_payload_shows(spark, tmp_path):
+    # made-up records: the kept payload was altered after its digest was taken
+    digest, date = hashlib.sha1(b"payload").hexdigest(), "2024-01-01T00:00:00Z"
+    records = [warc.build_record(5, "u", b"paXload", digest, None, date), warc.build_record(2, "u", b"payload", digest, 5, date),
+               warc.build_record(None, None, b"payload", digest, None, date), warc.build_record(3, "u", b"payload", digest, 77, date)]
+    path = tmp_path / "damaged.warc.gz"
+    path.write_bytes(gzip.compress(b"".join(records)))
+    archives = spark.createDataFrame([(str(path), 4)], "archive string, records long")
+    found = {row.page_id: row for row in warc.read_archives(warc.normalise_archives(archives)).collect()}
+    altered = hashlib.sha1(b"paXload").hexdigest()
+    assert {i: (row.payload_bytes, row.payload_digest, row.damaged) for i, row in found.items()} == {
+        5: (7, altered, True), 2: (7, altered, True), None: (7, digest, False), 3: (None, None, True)}
+
+
 def test_a_cut_archive_is_an_error(tmp_path):
     record = warc.build_record(1, "u", b"payload", hashlib.sha1(b"payload").hexdigest(), None, "2024-01-01T00:00:00Z")
     path = tmp_path / "cut.warc.gz"

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import uuid
 import zlib
@@ -40,10 +41,11 @@ ARCHIVES = "archive string, records long"
 Record = tuple[dict[str, str], bytes]
 
 
-def build_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def build_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """A response record with the payload, or a revisit record that has its headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    headers = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>",
+    name = f"urn:page:{page_id}" if page_id is not None else uuid.uuid4().urn
+    headers = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{name}>",
                "WARC-Date": date, "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
                "Content-Type": "application/http; msgtype=response"}
     if url is not None:
@@ -88,8 +90,9 @@ def write_archives(pages: DataFrame) -> DataFrame:
     """Write one record per page into archives of one gzip stream each; returns ``archive``, ``records``.
 
     Needs ``page_id`` (unique), ``url`` and ``html``. A null page has an empty
-    payload; a null url leaves the record without a target. Other columns are
-    ignored.
+    payload; a null url leaves the record without a target. A page without id
+    keeps its own payload. Repeated rows become repeated records. Other columns
+    are ignored.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -168,27 +171,41 @@ def read_indexed(path: str) -> Iterator[Record]:
 
 
 def _page_number(record_id: str | None) -> int | None:
-    return None if record_id is None else int(record_id.strip("<>").rpartition(":")[2])
+    kind, _, number = (record_id or "").strip("<>").rpartition(":")
+    return int(number) if kind == "urn:page" else None
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """One row per record of normalised archives.
 
     Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` (SHA-1 in
-    hexadecimal; both of the full payload), ``record_type``, ``refers_to`` and
-    ``url``.
+    hexadecimal), ``record_type``, ``refers_to``, ``url`` and ``damaged``. Length
+    and digest are taken from the payload that was read; a revisit has those of
+    the record it refers to, or nulls if that is missing. ``damaged`` tells that
+    the payload isn't the one whose digest the record's headers state.
     """
     def read(path: str) -> Iterator[pa.RecordBatch]:
         rows = []
         for headers, block in read_indexed(path):
-            http = block[:block.index(b"\r\n\r\n")].decode()
-            size = next(int(line.partition(":")[2]) for line in http.split("\r\n") if line.startswith("Content-Length:"))
-            digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+            size = digest = None
+            if headers["WARC-Type"] == "response":
+                payload = memoryview(block)[block.index(b"\r\n\r\n") + 4:]
+                size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+            stated = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
             rows.append((_page_number(headers["WARC-Record-ID"]), size, digest, headers["WARC-Type"],
-                         _page_number(headers.get("WARC-Refers-To")), headers.get("WARC-Target-URI")))
-        kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string())
+                         _page_number(headers.get("WARC-Refers-To")), headers.get("WARC-Target-URI"), stated))
+        kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string())
         yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
-                                         ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"])
-
-    return _per_archive(archives, read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
-                                        "refers_to long, url string")
+                                         ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "stated"])
+
+    records = stored(_per_archive(archives, read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
+                                                  "refers_to long, url string, stated string"), "records")
+    needed = records.where("refers_to is not null").select(F.col("refers_to").alias("page_id")).distinct()
+    originals = (records.where("record_type = 'response'").join(needed, "page_id", "left_semi").dropDuplicates(["page_id"])
+                 .select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest")))
+    originals = stored(originals, "originals")
+    originals = F.broadcast(originals) if originals.count() <= BROADCAST_ROWS else originals
+    digest = F.coalesce("payload_digest", "digest")
+    return (records.join(originals, "refers_to", "left")
+            .select("page_id", F.coalesce("payload_bytes", "bytes").alias("payload_bytes"), digest.alias("payload_digest"), "record_type",
+                    "refers_to", "url", (~digest.eqNullSafe(F.col("stated"))).alias("damaged")))
