@@ -1,37 +1,37 @@
 """Streaming jobs over arriving deliveries and responses.
 
-Each job reads a raw table as a file stream, keeps its state in Spark's state
-store or in versioned output folders, and checkpoints under a job folder on
-shared storage, so a restart after a stop neither loses nor repeats a
-micro-batch. Sinks written from ``foreachBatch`` go to a folder named by the
-batch id and are overwritten on replay, which makes them idempotent.
-The ``current_*`` readers turn the stored output into the current table.
+Each job reads a raw table as a file stream and checkpoints under a job folder
+on shared storage, so a restart after a stop neither loses nor repeats a
+micro-batch. A micro-batch takes all files that have arrived and is reduced on
+its own, so its cost follows what arrived, not what is stored. Results go to a
+folder named by the batch id and are overwritten on replay, which makes them
+idempotent. The ``current_*`` readers merge these folders into the current table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradescreen import storage
-from tradescreen.functions.columns import lower_symbol
-from tradescreen.operators.bars import with_validity
+from tradescreen.operators.bars import latest_bars, merge_bar_feed, with_validity
+from tradescreen.operators.refresh import load_times, upsert_refresh_log
 from tradescreen.sources.payloads import parse_price_payloads, rejected_payloads
 from tradescreen.sources.tables import SCHEMAS, table_path
 
-WINNER_FIELDS = ["fetched_at", "fetch_id", "open", "high", "low", "adj_close", "volume"]
-
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table read as a stream of arriving files: a folder of part files, or one file."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
     path = table_path(data_dir, name)
     if storage.is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def _batch_sink(path: str, partition: str | None = None):
+def _batch_sink(path: str):
     """A foreachBatch writer that replaces the folder of the batch id (idempotent on replay)."""
     def write(df: DataFrame, batch_id: int) -> None:
         out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -40,17 +40,26 @@ def _batch_sink(path: str, partition: str | None = None):
     return write
 
 
-def _run(query) -> None:
-    query.awaitTermination()
+def _run(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand what has arrived since the last run to ``write``, and return when it is done."""
+    (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def _changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All per-batch outputs of a folder; no rows before the first batch."""
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema + ", batch_id long")
+    return spark.read.schema(schema + ", batch_id long").parquet(path)
 
 
 def _latest(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
-    """The last emitted version of every key in a folder of per-batch outputs."""
-    if not storage.exists(spark, path):  # no batch has been written yet
-        return spark.createDataFrame([], schema)
-    changes = spark.read.schema(schema + ", batch_id long").parquet(path)
-    w = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
-    return changes.withColumn("rn", F.row_number().over(w)).where("rn = 1").drop("rn", "batch_id")
+    """The rows of each key's last batch. A batch gives all rows of the keys it holds."""
+    changes = _changes(spark, path, schema)
+    if len(storage.list_names(spark, path)) > 1:
+        newest = F.max("batch_id").over(Window.partitionBy(*key))
+        changes = changes.withColumn("newest", newest).where("batch_id = newest").drop("newest")
+    return changes.drop("batch_id")
 
 
 # ---- current bars ------------------------------------------------------------------------------
@@ -59,29 +68,22 @@ BARS_SCHEMA = ("symbol string, bar_date date, open double, high double, low doub
                "fetch_id bigint, fetched_at timestamp_ntz")
 
 
-def upsert_bars_stream(feed: DataFrame) -> DataFrame:
-    """Running winner per (symbol, bar_date) in the state store; emits the keys a batch changed."""
-    valid = with_validity(feed).where("valid")
-    return (valid.groupBy("symbol", "bar_date").agg(F.max(F.struct(*WINNER_FIELDS)).alias("w"))
-            .select("symbol", "bar_date", "w.open", "w.high", "w.low", F.col("w.adj_close").alias("close"),
-                    "w.volume", "w.fetch_id", "w.fetched_at"))
+def run_bar_feed_upsert(spark: SparkSession, data_dir: str, job_dir: str) -> None:
+    """Store the winning delivery of every day that a batch brings; invalid rows go to ``quarantine``."""
 
+    def write(feed: DataFrame, batch_id: int) -> None:
+        _batch_sink(f"{job_dir}/bar_changes")(merge_bar_feed(feed), batch_id)
+        _batch_sink(f"{job_dir}/quarantine")(with_validity(feed).where(~F.col("valid")).drop("valid"), batch_id)
 
-def run_bar_feed_upsert(spark: SparkSession, data_dir: str, job_dir: str) -> None:
-    feed = stream_table(spark, data_dir, "bar_feed")
-    q1 = (upsert_bars_stream(feed).writeStream.outputMode("update")
-          .option("checkpointLocation", f"{job_dir}/_checkpoints/bars")
-          .foreachBatch(_batch_sink(f"{job_dir}/bar_changes")).trigger(availableNow=True).start())
-    invalid = with_validity(stream_table(spark, data_dir, "bar_feed")).where(~F.col("valid"))
-    q2 = (invalid.drop("valid").writeStream.format("parquet")
-          .option("checkpointLocation", f"{job_dir}/_checkpoints/quarantine")
-          .option("path", f"{job_dir}/quarantine").trigger(availableNow=True).start())
-    _run(q1)
-    _run(q2)
+    _run(stream_table(spark, data_dir, "bar_feed"), f"{job_dir}/_checkpoints/bars", write)
 
 
 def current_bars(spark: SparkSession, job_dir: str) -> DataFrame:
-    return _latest(spark, f"{job_dir}/bar_changes", ["symbol", "bar_date"], BARS_SCHEMA)
+    """The latest delivery among the winners of all batches, however late it arrived."""
+    winners = _changes(spark, f"{job_dir}/bar_changes", BARS_SCHEMA)
+    if len(storage.list_names(spark, f"{job_dir}/bar_changes")) == 1:
+        return winners.drop("batch_id")
+    return latest_bars(winners.withColumnRenamed("close", "adj_close"), "symbol", "bar_date")
 
 
 # ---- payloads and refresh log ------------------------------------------------------------------
@@ -93,36 +95,31 @@ PRICE_ROWS_SCHEMA = ("payload_id bigint, symbol string, date date, open double,
 def run_payload_ingest(spark: SparkSession, data_dir: str, job_dir: str) -> None:
     """Parse arriving responses, however late; readers keep one row per response and date."""
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        _batch_sink(f"{job_dir}/rows")(parse_price_payloads(df), batch_id)
-        _batch_sink(f"{job_dir}/quarantine")(rejected_payloads(df), batch_id)
-        df.unpersist()
+    def write(payloads: DataFrame, batch_id: int) -> None:
+        _batch_sink(f"{job_dir}/rows")(parse_price_payloads(payloads), batch_id)
+        _batch_sink(f"{job_dir}/quarantine")(rejected_payloads(payloads), batch_id)
 
-    q = (stream_table(spark, data_dir, "price_payloads").writeStream.option("checkpointLocation", f"{job_dir}/_checkpoints/payloads")
-         .foreachBatch(write).trigger(availableNow=True).start())
-    _run(q)
+    _run(stream_table(spark, data_dir, "price_payloads"), f"{job_dir}/_checkpoints/payloads", write)
 
 
 def ingested_rows(spark: SparkSession, job_dir: str) -> DataFrame:
-    return _latest(spark, f"{job_dir}/rows", ["payload_id", "date"], PRICE_ROWS_SCHEMA)
+    return _latest(spark, f"{job_dir}/rows", ["payload_id"], PRICE_ROWS_SCHEMA)
+
+
+LOADS_SCHEMA = "symbol string, loaded timestamp_ntz"
 
 
 def run_refresh_log(spark: SparkSession, data_dir: str, job_dir: str) -> None:
-    """Latest good-response time per symbol, kept in the state store."""
-    payloads = stream_table(spark, data_dir, "price_payloads")
-    good = parse_price_payloads(payloads).select(lower_symbol("symbol").alias("symbol"), "payload_id",
-                                                 "requested_at")
-    loads = good.groupBy("symbol").agg(F.max("requested_at").alias("loaded"))
-    q = (loads.writeStream.outputMode("update").option("checkpointLocation", f"{job_dir}/_checkpoints/log")
-         .foreachBatch(_batch_sink(f"{job_dir}/load_changes")).trigger(availableNow=True).start())
-    _run(q)
+    """Store the latest good-response time of every symbol that a batch brings."""
 
+    def write(payloads: DataFrame, batch_id: int) -> None:
+        _batch_sink(f"{job_dir}/load_changes")(load_times(payloads), batch_id)
+
+    _run(stream_table(spark, data_dir, "price_payloads"), f"{job_dir}/_checkpoints/log", write)
 
-def current_refresh_log(spark: SparkSession, job_dir: str, refresh_log: DataFrame) -> DataFrame:
-    from tradescreen.operators.refresh import upsert_refresh_log
 
-    loads = _latest(spark, f"{job_dir}/load_changes", ["symbol"], "symbol string, loaded timestamp_ntz")
+def current_refresh_log(spark: SparkSession, job_dir: str, refresh_log: DataFrame) -> DataFrame:
+    loads = _changes(spark, f"{job_dir}/load_changes", LOADS_SCHEMA).groupBy("symbol").agg(F.max("loaded").alias("loaded"))
     return upsert_refresh_log(refresh_log, loads)
 
 
@@ -134,14 +131,10 @@ def run_bar_views(spark: SparkSession, data_dir: str, job_dir: str, refresh) ->
     ``refresh(spark, bars, touched, batch_id)`` receives the current bars (all
     batches so far) and the touched symbols, and writes its own output.
     """
-    feed = stream_table(spark, data_dir, "bar_feed")
 
-    def write(changes: DataFrame, batch_id: int) -> None:
-        _batch_sink(f"{job_dir}/bar_changes")(changes, batch_id)
-        touched = changes.select("symbol").distinct()
+    def write(feed: DataFrame, batch_id: int) -> None:
+        _batch_sink(f"{job_dir}/bar_changes")(merge_bar_feed(feed), batch_id)
+        touched = _changes(spark, f"{job_dir}/bar_changes", BARS_SCHEMA).where(F.col("batch_id") == batch_id).select("symbol").distinct()
         refresh(spark, current_bars(spark, job_dir), touched, batch_id)
 
-    q = (upsert_bars_stream(feed).writeStream.outputMode("update")
-         .option("checkpointLocation", f"{job_dir}/_checkpoints/bars").foreachBatch(write)
-         .trigger(availableNow=True).start())
-    _run(q)
+    _run(stream_table(spark, data_dir, "bar_feed"), f"{job_dir}/_checkpoints/bars", write)
