@@ -6,8 +6,9 @@ import pytest
 
 from tradescreen import storage
 from tradescreen.operators.bars import merge_bar_feed
+from tradescreen.operators.refresh import load_times, upsert_refresh_log
 from tradescreen.plans.context import ScreenContext
-from tradescreen.sources.tables import SCHEMAS
+from tradescreen.sources.tables import SCHEMAS, read_table
 from tradescreen.streaming import jobs
 
 
@@ -47,3 +48,21 @@ def run_twice(spark, tmp_path):
 def test_bars(spark, run_twice):
     ctx, job = run_twice(jobs.run_bar_feed_upsert, "bar_changes")
     assert text(jobs.current_bars(spark, job)) == text(merge_bar_feed(ctx.feed))
+
+
+def payload(number, symbol, day):
+    """A made-up vendor response with one bar."""
+    body = '{"historical": [{"date": "2024-01-%02d", "adjClose": 9.5}]}' % day
+    return number, symbol, dt.datetime(2024, 1, day), 200, body
+
+
+def test_refresh_log(spark, tmp_path):
+    folder, job = str(tmp_path), f"{tmp_path}/job"
+    arrive(spark, folder, "price_payloads", [payload(1, "AAA", 9)], [payload(2, "bbb", 5)])
+    jobs.run_refresh_log(spark, folder, job)
+    assert len(storage.list_names(spark, f"{job}/load_changes")) == 1
+    arrive(spark, folder, "price_payloads", [payload(3, " aaa", 2)], [payload(4, "BBB", 7)])
+    jobs.run_refresh_log(spark, folder, job)
+    log = spark.createDataFrame([("ccc", None)], SCHEMAS["refresh_log"])
+    expected = upsert_refresh_log(log, load_times(read_table(spark, folder, "price_payloads")))
+    assert text(jobs.current_refresh_log(spark, job, log)) == text(expected)
