@@ -8,6 +8,7 @@ from tradescreen import storage
 from tradescreen.operators.bars import merge_bar_feed
 from tradescreen.operators.refresh import load_times, upsert_refresh_log
 from tradescreen.plans.context import ScreenContext
+from tradescreen.sources.payloads import parse_price_payloads
 from tradescreen.sources.tables import SCHEMAS, read_table
 from tradescreen.streaming import jobs
 
@@ -66,3 +67,13 @@ def test_refresh_log(spark, tmp_path):
     log = spark.createDataFrame([("ccc", None)], SCHEMAS["refresh_log"])
     expected = upsert_refresh_log(log, load_times(read_table(spark, folder, "price_payloads")))
     assert text(jobs.current_refresh_log(spark, job, log)) == text(expected)
+
+
+def test_payload_ingest(spark, tmp_path):
+    folder, job = str(tmp_path), f"{tmp_path}/job"
+    arrive(spark, folder, "price_payloads", [payload(1, "AAA", 9)], [payload(2, "bbb", 5)])
+    jobs.run_payload_ingest(spark, folder, job)
+    assert len(storage.list_names(spark, f"{job}/rows")) == 1
+    arrive(spark, folder, "price_payloads", [payload(1, "AAA", 9)], [payload(3, "AAA", 7)])
+    jobs.run_payload_ingest(spark, folder, job)
+    assert text(jobs.ingested_rows(spark, job)) == text(parse_price_payloads(read_table(spark, folder, "price_payloads")))
