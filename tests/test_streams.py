@@ -7,6 +7,7 @@ import pytest
 from tradescreen import storage
 from tradescreen.operators.bars import merge_bar_feed
 from tradescreen.operators.refresh import load_times, upsert_refresh_log
+from tradescreen.operators.returns import month_stats, monthly_metrics
 from tradescreen.operators.rsi import rsi_values
 from tradescreen.plans.context import ScreenContext
 from tradescreen.sources.payloads import parse_price_payloads
@@ -83,3 +84,9 @@ def test_payload_ingest(spark, tmp_path):
 def test_rsi(spark, run_twice):
     ctx, job = run_twice(lambda s, folder, job: views.run_rsi(s, folder, job, [2, 3]), "rsi")
     assert text(views.current_rsi(spark, job)) == text(rsi_values(ctx.bars, [2, 3]))
+
+
+def test_monthly_metrics(spark, run_twice):
+    ctx, job = run_twice(views.run_monthly, "monthly")
+    expected = monthly_metrics(month_stats(ctx.grid_series, ctx.grid))
+    assert text(views.current_monthly(spark, job)) == text(expected)

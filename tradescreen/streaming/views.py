@@ -12,19 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradescreen import storage
 from tradescreen.operators import returns as ret
 from tradescreen.operators.rsi import rsi_values
-from tradescreen.operators.signals import condition
+from tradescreen.operators.signals import SERIES_KEY, condition
 from tradescreen.plans.context import ScreenContext
 from tradescreen.streaming.jobs import _batch_sink, _latest, run_bar_views
 
 
-def _context(spark: SparkSession, data_dir: str, bars: DataFrame) -> ScreenContext:
-    ctx = ScreenContext(spark, data_dir, store_stages=False)
-    ctx.__dict__["bars"] = bars
-    return ctx
-
-
 def _touched_rules(ctx: ScreenContext, touched: DataFrame) -> DataFrame:
     t = touched.select(F.col("symbol").alias("s"))
     by_ind = ctx.grid.join(t, F.col("indicator_ticker") == F.col("s"), "left_semi")
@@ -32,6 +27,14 @@ def _touched_rules(ctx: ScreenContext, touched: DataFrame) -> DataFrame:
     return by_ind.unionByName(by_trd).dropDuplicates(["branch"])
 
 
+def _touched_series(spark: SparkSession, data_dir: str, bars: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Signal series and rules that a batch changes. Bars of the listed tickers and the rules are stored once, as both are read many times."""
+    ctx = ScreenContext(spark, data_dir, store_stages=False)
+    ctx.__dict__["bars"] = storage.stored(bars.join(ctx.universe.select("symbol"), "symbol", "left_semi"), "listed_bars")
+    rules = storage.stored(_touched_rules(ctx, touched), "touched_rules")
+    return ctx.series(rules, ctx.spec_periods()), rules
+
+
 def run_rsi(spark: SparkSession, data_dir: str, job_dir: str, periods: list[int]) -> None:
     def refresh(spark, bars, touched, batch_id):
         chosen = bars.join(touched, "symbol", "left_semi")
@@ -47,14 +50,10 @@ def current_rsi(spark: SparkSession, job_dir: str) -> DataFrame:
 
 def run_alerts(spark: SparkSession, data_dir: str, job_dir: str) -> None:
     def refresh(spark, bars, touched, batch_id):
-        ctx = _context(spark, data_dir, bars)
-        rules = _touched_rules(ctx, touched)
-        days = ctx.series(rules, ctx.spec_periods(), None)
-        last = days.groupBy("indicator_ticker", "trading_ticker").agg(F.max("bar_date").alias("bar_date"))
-        on_last = days.join(last, ["indicator_ticker", "trading_ticker", "bar_date"])
-        j = on_last.join(rules, ["indicator_ticker", "trading_ticker", "period", "days"])
-        met = condition(F.col("direction"), F.col("threshold"), F.col("cur_min"), F.col("cur_max"))
-        out = j.select("branch", F.col("bar_date").alias("date"), met.alias("alert"))
+        days, rules = _touched_series(spark, data_dir, bars, touched)
+        last = days.groupBy(*SERIES_KEY).agg(F.max(F.struct("bar_date", "cur_min", "cur_max")).alias("last"))
+        met = condition(F.col("direction"), F.col("threshold"), F.col("last.cur_min"), F.col("last.cur_max"))
+        out = last.join(rules, SERIES_KEY).select("branch", F.col("last.bar_date").alias("date"), met.alias("alert"))
         _batch_sink(f"{job_dir}/alerts")(out, batch_id)
 
     run_bar_views(spark, data_dir, job_dir, refresh)
@@ -67,15 +66,13 @@ def current_alerts(spark: SparkSession, job_dir: str) -> DataFrame:
 
 def run_monthly(spark: SparkSession, data_dir: str, job_dir: str) -> None:
     def refresh(spark, bars, touched, batch_id):
-        ctx = _context(spark, data_dir, bars)
-        rules = _touched_rules(ctx, touched)
-        days = ctx.series(rules, ctx.spec_periods(), None)
+        days, rules = _touched_series(spark, data_dir, bars, touched)
         _batch_sink(f"{job_dir}/monthly")(ret.monthly_metrics(ret.month_stats(days, rules)), batch_id)
 
     run_bar_views(spark, data_dir, job_dir, refresh)
 
 
 def current_monthly(spark: SparkSession, job_dir: str) -> DataFrame:
-    return _latest(spark, f"{job_dir}/monthly", ["branch", "month"],
+    return _latest(spark, f"{job_dir}/monthly", ["branch"],
                    "branch string, month date, cagr double, days_in_market double, calmar double, "
                    "gross_return double")
