@@ -9,6 +9,7 @@ from tradescreen.operators.bars import merge_bar_feed
 from tradescreen.operators.refresh import load_times, upsert_refresh_log
 from tradescreen.operators.returns import month_stats, monthly_metrics
 from tradescreen.operators.rsi import rsi_values
+from tradescreen.operators.signals import daily_returns
 from tradescreen.plans.context import ScreenContext
 from tradescreen.sources.payloads import parse_price_payloads
 from tradescreen.sources.tables import SCHEMAS, read_table
@@ -90,3 +91,11 @@ def test_monthly_metrics(spark, run_twice):
     ctx, job = run_twice(views.run_monthly, "monthly")
     expected = monthly_metrics(month_stats(ctx.grid_series, ctx.grid))
     assert text(views.current_monthly(spark, job)) == text(expected)
+
+
+def test_alerts(spark, run_twice):
+    ctx, job = run_twice(views.run_alerts, "alerts")
+    days = daily_returns(ctx.grid_series, ctx.grid).toPandas()
+    last = days.sort_values("date").groupby("branch").tail(1)
+    expected = {(row.branch, row.date) for row in last.itertuples() if row.condition_met}
+    assert expected and {tuple(row) for row in views.current_alerts(spark, job).collect()} == expected
