@@ -4,7 +4,7 @@ import datetime as dt
 
 from tradescreen.operators import grid as grid_ops
 from tradescreen.operators.bars import merge_bar_feed
-from tradescreen.operators.refresh import cutoff, stale_symbols
+from tradescreen.operators.refresh import cutoff, load_times, stale_symbols
 from tradescreen.sources.payloads import parse_price_payloads, rejected_payloads
 from tradescreen.sources.tables import BAR_FEED, INDICATOR_SPECS, PRICE_PAYLOADS, REFRESH_LOG, RULE_IDS, WATCHLISTS
 
@@ -28,6 +28,23 @@ def test_payloads(spark):
     assert all(rejected.values())
 
 
+def grouped_bodies(df) -> list[str]:
+    """Steps of a plan that group or shuffle whole response bodies."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Aggregate" in line and "first(body" in line]
+
+
+def test_load_times_are_read_without_shuffling_bodies(spark):
+    # made-up vendor responses for the test: twice the same, one cut off, one with a volume that is no number
+    good = '{"historical": [{"date": "2024-01-09", "adjClose": 9.5, "volume": "none"}]}'
+    later = T0 + dt.timedelta(hours=1)
+    rows = [(1, " AAA", T0, 200, good), (1, " AAA", T0, 200, good), (2, "aaa", later, 200, good),
+            (3, "aaa", later + dt.timedelta(hours=1), 200, good[:-3]), (4, "bbb", T0, 200, '{"historical": []}')]
+    loads = load_times(spark.createDataFrame(rows, PRICE_PAYLOADS))
+    assert [(r.symbol, r.loaded) for r in loads.collect()] == [("aaa", later)]
+    assert not grouped_bodies(loads)
+
+
 def test_cutoff_and_stale(spark):
     assert cutoff(dt.datetime(2024, 1, 10, 15, 59)) == dt.datetime(2024, 1, 9, 16, 0)
     assert cutoff(dt.datetime(2024, 1, 10, 16, 0)) == dt.datetime(2024, 1, 10, 16, 0)

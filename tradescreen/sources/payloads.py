@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradescreen.functions.columns import clean_symbol, strip_ws
+from tradescreen.functions.columns import clean_symbol
 
 BAR_OBJECT = T.StructType([
     T.StructField("date", T.StringType()),
@@ -27,53 +27,69 @@ BODY = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("historical", T.ArrayType(BAR_OBJECT)),
     T.StructField("Error Message", T.StringType()),
+    T.StructField("unparsed", T.StringType()),
 ])
+# The fields that tell whether a response is good.
+OUTLINE = T.StructType([
+    T.StructField("historical", T.ArrayType(T.StructType([T.StructField("date", T.StringType())]))),
+    T.StructField("unparsed", T.StringType()),
+])
+STRICT = {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _parsed(payloads: DataFrame) -> DataFrame:
-    once = payloads.dropDuplicates(["payload_id"])
-    body = F.from_json("body", BODY, {"mode": "PERMISSIVE"})
-    # from_json yields a struct of nulls for text that is not a JSON object, so
-    # try_parse_json tells valid JSON objects from malformed or cut-off text.
-    is_object = F.col("body").isNotNull() & F.expr("try_parse_json(body) IS NOT NULL") & \
-        strip_ws("body").startswith("{")
-    return once.select("payload_id", "symbol", "requested_at", "http_status", "body",
-                       body.alias("j"), is_object.alias("is_object"))
+def _opened(payloads: DataFrame, schema: T.StructType = BODY) -> DataFrame:
+    """The responses with their parsed body as ``j``."""
+    return payloads.withColumn("j", F.from_json("body", schema, STRICT))
+
+
+def _is_object():
+    """Whether a parsed body is a JSON object."""
+    # text is also given as unparsed if it is valid JSON but a field has another type
+    valid = F.col("j.unparsed").isNull() | F.expr("try_parse_json(body) IS NOT NULL")
+    return F.coalesce(F.col("body").rlike(r"^\s*\{") & valid, F.lit(False))
 
 
-def _good():
-    return (F.col("http_status") == 200) & F.col("is_object") & (F.size(F.col("j.historical")) > 0)
+def _dated_bars():
+    """The bars of a good response whose date is valid, with the adjusted close as ``close``; null for others."""
+    def typed(b):
+        day = F.try_to_date(F.when(b["date"].rlike(DATE_TEXT), b["date"]), "yyyy-MM-dd")
+        return F.struct(day.alias("date"), b["open"].alias("open"), b["high"].alias("high"), b["low"].alias("low"),
+                        b["adjClose"].alias("close"), b["volume"].alias("volume"))
+
+    return F.when((F.col("http_status") == 200) & _is_object(),
+                  F.filter(F.transform("j.historical", typed), lambda b: b["date"].isNotNull()))
 
 
 def parse_price_payloads(payloads: DataFrame) -> DataFrame:
-    """One typed row per (payload, bar date); the adjusted close replaces the raw close."""
-    p = _parsed(payloads).where(_good())
-    rows = p.select("payload_id", clean_symbol("symbol").alias("symbol"), "requested_at",
-                    F.explode("j.historical").alias("b"))
-    dated = rows.where(F.col("b.date").rlike(DATE_TEXT)).withColumn("date", F.try_to_date("b.date", "yyyy-MM-dd"))
-    return (dated.where(F.col("date").isNotNull())
-            .dropDuplicates(["payload_id", "date"])
-            .select("payload_id", "symbol", "date", F.col("b.open").alias("open"), F.col("b.high").alias("high"),
-                    F.col("b.low").alias("low"), F.col("b.adjClose").alias("close"),
-                    F.col("b.volume").alias("volume"), "requested_at"))
+    """One typed row per (payload, bar date); the adjusted close replaces the raw close.
+
+    Bodies are parsed where they are read: only typed bars are shuffled to find
+    responses that landed twice.
+    """
+    once = (_opened(payloads.where("http_status = 200"))
+            .select("payload_id", clean_symbol("symbol").alias("symbol"), "requested_at", _dated_bars().alias("bars"))
+            .dropDuplicates(["payload_id"]))
+    rows = once.select("payload_id", "symbol", "requested_at", F.inline("bars"))
+    return (rows.dropDuplicates(["payload_id", "symbol", "requested_at", "date"])
+            .select("payload_id", "symbol", "date", "open", "high", "low", "close", "volume", "requested_at"))
 
 
 def good_payloads(payloads: DataFrame) -> DataFrame:
-    """Responses that are good in the sense above (status, JSON object, non-empty history)."""
-    return _parsed(payloads).where(_good()).select("payload_id", "symbol", "requested_at")
+    """Responses with status 200 and a JSON object with a non-empty history; those that landed twice come twice."""
+    return (_opened(payloads.where("http_status = 200"), OUTLINE).where((F.size("j.historical") > 0) & _is_object())
+            .select("payload_id", "symbol", "requested_at"))
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """Every response that yields no price rows, with the first reason that applies."""
-    p = _parsed(payloads)
-    produced = parse_price_payloads(payloads).select("payload_id").distinct()
-    reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
+    reason = (F.when(F.size(_dated_bars()) > 0, F.lit(None))
+              .when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
               .when(F.col("body").isNull(), F.lit("empty body"))
-              .when(~F.col("is_object"), F.lit("malformed JSON"))
+              .when(~_is_object(), F.lit("malformed JSON"))
               .when(F.col("j.`Error Message`").isNotNull(), F.lit("vendor error message"))
               .when(F.col("j.historical").isNull(), F.lit("no historical array"))
               .when(F.size("j.historical") == 0, F.lit("empty historical array"))
               .otherwise(F.lit("no bar with a valid date")))
-    return (p.join(produced, "payload_id", "left_anti")
-            .select("payload_id", clean_symbol("symbol").alias("symbol"), "http_status", reason.alias("reason")))
+    return (_opened(payloads).select("payload_id", clean_symbol("symbol").alias("symbol"), "http_status", reason.alias("reason"))
+            .dropDuplicates(["payload_id"]).where("reason IS NOT NULL"))
