@@ -45,6 +45,17 @@ def test_load_times_are_read_without_shuffling_bodies(spark):
     assert not grouped_bodies(loads)
 
 
+def test_price_rows_and_rejects_are_read_without_shuffling_bodies(spark):
+    # made-up vendor responses for the test: a date given twice, a volume that is no number, a date that is none
+    bars = '{"date": "2024-01-09", "adjClose": 9.5, "volume": "none"}, {"date": "2024-01-09", "adjClose": 9.5}'
+    rows = [(1, "aaa", T0, 200, f'{{"historical": [{bars}]}}'), (2, "bbb", T0, 200, '{"historical": [{"date": "soon"}]}')]
+    payloads = spark.createDataFrame(rows + rows, PRICE_PAYLOADS)
+    parsed, rejected = parse_price_payloads(payloads), rejected_payloads(payloads)
+    assert [(r.payload_id, r.close, r.volume) for r in parsed.collect()] == [(1, 9.5, None)]
+    assert [(r.payload_id, r.reason) for r in rejected.collect()] == [(2, "no bar with a valid date")]
+    assert not grouped_bodies(parsed) and not grouped_bodies(rejected)
+
+
 def test_cutoff_and_stale(spark):
     assert cutoff(dt.datetime(2024, 1, 10, 15, 59)) == dt.datetime(2024, 1, 9, 16, 0)
     assert cutoff(dt.datetime(2024, 1, 10, 16, 0)) == dt.datetime(2024, 1, 10, 16, 0)
