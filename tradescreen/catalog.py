@@ -16,6 +16,7 @@ from tradescreen import storage
 from tradescreen.operators import bars as bars_ops
 from tradescreen.operators import grid as grid_ops
 from tradescreen.operators import returns as ret
+from tradescreen.operators import rule_list
 from tradescreen.operators import selection as sel
 from tradescreen.operators.rsi import indicator_panel, rsi_values
 from tradescreen.operators.signals import PAIR_KEY, daily_returns, pair_calendar
@@ -183,8 +184,8 @@ def evaluate_rule_list(spark, data_dir):
     """Monthly metrics of submitted rules; lines that are no valid rule go to the ``rejected_rules`` output."""
     c = _ctx(spark, data_dir)
     c.publish(grid_ops.rejected_rules(c.decoded_rules), "rejected_rules")
-    rules = grid_ops.valid_rules(c.decoded_rules)
-    return _grid_monthly(c, rules, c.series(rules))
+    rules = storage.stored(grid_ops.valid_rules(c.decoded_rules), "submitted_rules")
+    return ret.monthly_metrics(rule_list.month_stats(c.bars, rules))
 
 
 def sample_grid_run(spark, data_dir, n: int = 1000):
