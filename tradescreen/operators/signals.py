@@ -41,23 +41,29 @@ def window_lengths(rules: DataFrame) -> list[int]:
     return sorted(r.days for r in rules.select("days").distinct().collect())
 
 
-def series_days(bars: DataFrame, rsi: DataFrame, rules: DataFrame, lengths: list[int] | None = None) -> DataFrame:
+def series_days(bars: DataFrame, rsi: DataFrame, rules: DataFrame, lengths: list[int] | None = None,
+                latest: bool = False) -> DataFrame:
     """One row per (series, date) with today's and yesterday's window extremes.
 
     ``cur_max``/``cur_min``: max/min RSI over the last ``days`` rows including
     today, null unless all those rows exist and have an RSI. ``prev_max``/
     ``prev_min``: the same for the row before, which decides whether today is
     held. Frame bounds must be literals, so one expression is built per
-    distinct ``days`` value.
+    distinct ``days`` value. With ``latest`` only the last day of each series is
+    returned, without ``prev_max`` and ``prev_min``; no earlier days than its
+    window holds are joined.
     """
+    if lengths is None:
+        lengths = window_lengths(rules)
     keys = rules.select(*SERIES_KEY).distinct()
     cal = pair_calendar(bars, keys)
+    if latest:
+        newest = F.row_number().over(Window.partitionBy(*PAIR_KEY).orderBy(F.desc("bar_date")))
+        cal = cal.withColumn("newest", newest).where(F.col("newest") <= max(lengths, default=1))
     ind_rsi = rsi.select(F.col("symbol").alias("indicator_ticker"), "bar_date", "period", "rsi")
     rows = (cal.join(keys, PAIR_KEY)
             .join(ind_rsi, ["indicator_ticker", "bar_date", "period"], "left")
             .repartition(compute_partitions(bars.sparkSession), *SERIES_KEY))
-    if lengths is None:
-        lengths = window_lengths(rules)
     w = Window.partitionBy(*SERIES_KEY).orderBy("bar_date")
     cur_max = F.lit(None).cast("double")
     cur_min = F.lit(None).cast("double")
@@ -71,6 +77,9 @@ def series_days(bars: DataFrame, rsi: DataFrame, rules: DataFrame, lengths: list
             mn = F.when(full, F.min("rsi").over(frame))
         cur_max = F.when(F.col("days") == k, mx).otherwise(cur_max)
         cur_min = F.when(F.col("days") == k, mn).otherwise(cur_min)
+    if latest:
+        ends = rows.select(*SERIES_KEY, "bar_date", "newest", cur_max.alias("cur_max"), cur_min.alias("cur_min"))
+        return ends.where("newest = 1").drop("newest")
     staged = rows.select(*SERIES_KEY, "bar_date", "i", "pct", cur_max.alias("cur_max"), cur_min.alias("cur_min"))
     return staged.select("*", F.lag("cur_max").over(w).alias("prev_max"),
                          F.lag("cur_min").over(w).alias("prev_min"))

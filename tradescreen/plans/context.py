@@ -120,8 +120,8 @@ class ScreenContext:
         symbols = rules.select(F.col("indicator_ticker").alias("symbol")).distinct()
         return rsi_values(self.bars.join(symbols, "symbol", "left_semi"), periods)
 
-    def series(self, rules: DataFrame, periods: list[int] | None = None, lengths: list[int] | None = None
-               ) -> DataFrame:
+    def series(self, rules: DataFrame, periods: list[int] | None = None, lengths: list[int] | None = None,
+               latest: bool = False) -> DataFrame:
         """Signal series days of a rule table (see :func:`series_days`).
 
         ``periods`` and ``lengths`` may be given when known from the parameters;
@@ -129,7 +129,7 @@ class ScreenContext:
         """
         if lengths is None:
             lengths = window_lengths(rules)
-        return series_days(self.bars, self.rsi_for(rules, periods), rules, lengths)
+        return series_days(self.bars, self.rsi_for(rules, periods), rules, lengths, latest)
 
     @cached_property
     def grid_series(self) -> DataFrame:

@@ -27,12 +27,12 @@ def _touched_rules(ctx: ScreenContext, touched: DataFrame) -> DataFrame:
     return by_ind.unionByName(by_trd).dropDuplicates(["branch"])
 
 
-def _touched_series(spark: SparkSession, data_dir: str, bars: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Signal series and rules that a batch changes. Bars of the listed tickers and the rules are stored once, as both are read many times."""
+def _touched_series(spark: SparkSession, data_dir: str, bars: DataFrame, touched: DataFrame, latest: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Signal series (or only their last days) and rules that a batch changes. Bars of the listed tickers and the rules are stored once, as both are read many times."""
     ctx = ScreenContext(spark, data_dir, store_stages=False)
     ctx.__dict__["bars"] = storage.stored(bars.join(ctx.universe.select("symbol"), "symbol", "left_semi"), "listed_bars")
     rules = storage.stored(_touched_rules(ctx, touched), "touched_rules")
-    return ctx.series(rules, ctx.spec_periods()), rules
+    return ctx.series(rules, ctx.spec_periods(), latest=latest), rules
 
 
 def run_rsi(spark: SparkSession, data_dir: str, job_dir: str, periods: list[int]) -> None:
@@ -50,10 +50,9 @@ def current_rsi(spark: SparkSession, job_dir: str) -> DataFrame:
 
 def run_alerts(spark: SparkSession, data_dir: str, job_dir: str) -> None:
     def refresh(spark, bars, touched, batch_id):
-        days, rules = _touched_series(spark, data_dir, bars, touched)
-        last = days.groupBy(*SERIES_KEY).agg(F.max(F.struct("bar_date", "cur_min", "cur_max")).alias("last"))
-        met = condition(F.col("direction"), F.col("threshold"), F.col("last.cur_min"), F.col("last.cur_max"))
-        out = last.join(rules, SERIES_KEY).select("branch", F.col("last.bar_date").alias("date"), met.alias("alert"))
+        last, rules = _touched_series(spark, data_dir, bars, touched, latest=True)
+        met = condition(F.col("direction"), F.col("threshold"), F.col("cur_min"), F.col("cur_max"))
+        out = last.join(rules, SERIES_KEY).select("branch", F.col("bar_date").alias("date"), met.alias("alert"))
         _batch_sink(f"{job_dir}/alerts")(out, batch_id)
 
     run_bar_views(spark, data_dir, job_dir, refresh)
