@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradescreen import storage
 from tradescreen.operators.bars import merge_bar_feed
@@ -82,6 +83,22 @@ def test_payload_ingest(spark, tmp_path):
     assert text(jobs.ingested_rows(spark, job)) == text(parse_price_payloads(read_table(spark, folder, "price_payloads")))
 
 
+def test_payloads_of_one_file_are_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    folder, job, parts = str(tmp_path), f"{tmp_path}/job", []
+    read = jobs.read_payloads
+
+    def watched(payloads):
+        parts.extend(row[0] for row in payloads.select(F.spark_partition_id()).distinct().collect())
+        return read(payloads)
+
+    monkeypatch.setattr(jobs, "read_payloads", watched)
+    arrive(spark, folder, "price_payloads", [payload(i, "AAA", 1 + i % 28) for i in range(100)] + [(100, "BBB", dt.datetime(2024, 1, 1), 200, "{}")])
+    jobs.run_payload_ingest(spark, folder, job)
+    assert len(parts) > 8
+    assert jobs.ingested_rows(spark, job).count() == 100
+    assert [row.payload_id for row in spark.read.parquet(f"{job}/quarantine").collect()] == [100]
+
+
 def test_rsi(spark, run_twice):
     ctx, job = run_twice(lambda s, folder, job: views.run_rsi(s, folder, job, [2, 3]), "rsi")
     assert text(views.current_rsi(spark, job)) == text(rsi_values(ctx.bars, [2, 3]))

@@ -35,7 +35,7 @@ OUTLINE = T.StructType([
     T.StructField("unparsed", T.StringType()),
 ])
 STRICT = {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _opened(payloads: DataFrame, schema: T.StructType = BODY) -> DataFrame:
@@ -53,7 +53,7 @@ def _is_object():
 def _dated_bars():
     """The bars of a good response whose date is valid, with the adjusted close as ``close``; null for others."""
     def typed(b):
-        day = F.try_to_date(F.when(b["date"].rlike(DATE_TEXT), b["date"]), "yyyy-MM-dd")
+        day = F.when(b["date"].rlike(DATE_TEXT), b["date"]).try_cast("date")
         return F.struct(day.alias("date"), b["open"].alias("open"), b["high"].alias("high"), b["low"].alias("low"),
                         b["adjClose"].alias("close"), b["volume"].alias("volume"))
 
@@ -61,20 +61,46 @@ def _dated_bars():
                   F.filter(F.transform("j.historical", typed), lambda b: b["date"].isNotNull()))
 
 
-def parse_price_payloads(payloads: DataFrame) -> DataFrame:
-    """One typed row per (payload, bar date); the adjusted close replaces the raw close.
+def _reason():
+    """Why a response has no ``bars``: the first reason that applies, null if it has some."""
+    return (F.when(F.size("bars") > 0, F.lit(None))
+            .when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
+            .when(F.col("body").isNull(), F.lit("empty body"))
+            .when(~_is_object(), F.lit("malformed JSON"))
+            .when(F.col("j.`Error Message`").isNotNull(), F.lit("vendor error message"))
+            .when(F.col("j.historical").isNull(), F.lit("no historical array"))
+            .when(F.size("j.historical") == 0, F.lit("empty historical array"))
+            .otherwise(F.lit("no bar with a valid date")))
+
+
+def read_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per response: its typed ``bars``, and the ``reason`` if it yields none.
 
     Bodies are parsed where they are read: only typed bars are shuffled to find
     responses that landed twice.
     """
-    once = (_opened(payloads.where("http_status = 200"))
-            .select("payload_id", clean_symbol("symbol").alias("symbol"), "requested_at", _dated_bars().alias("bars"))
+    return (_opened(payloads).withColumn("bars", _dated_bars())
+            .select("payload_id", clean_symbol("symbol").alias("symbol"), "requested_at", "http_status", "bars", _reason().alias("reason"))
             .dropDuplicates(["payload_id"]))
-    rows = once.select("payload_id", "symbol", "requested_at", F.inline("bars"))
+
+
+def price_rows(responses: DataFrame) -> DataFrame:
+    """One typed row per (payload, bar date) of :func:`read_payloads`."""
+    rows = responses.select("payload_id", "symbol", "requested_at", F.inline("bars"))
     return (rows.dropDuplicates(["payload_id", "symbol", "requested_at", "date"])
             .select("payload_id", "symbol", "date", "open", "high", "low", "close", "volume", "requested_at"))
 
 
+def rejects(responses: DataFrame) -> DataFrame:
+    """The responses of :func:`read_payloads` that yield no price rows, with the reason."""
+    return responses.where("reason IS NOT NULL").select("payload_id", "symbol", "http_status", "reason")
+
+
+def parse_price_payloads(payloads: DataFrame) -> DataFrame:
+    """One typed row per (payload, bar date); the adjusted close replaces the raw close."""
+    return price_rows(read_payloads(payloads.where("http_status = 200")))
+
+
 def good_payloads(payloads: DataFrame) -> DataFrame:
     """Responses with status 200 and a JSON object with a non-empty history; those that landed twice come twice."""
     return (_opened(payloads.where("http_status = 200"), OUTLINE).where((F.size("j.historical") > 0) & _is_object())
@@ -83,13 +109,4 @@ def good_payloads(payloads: DataFrame) -> DataFrame:
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """Every response that yields no price rows, with the first reason that applies."""
-    reason = (F.when(F.size(_dated_bars()) > 0, F.lit(None))
-              .when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
-              .when(F.col("body").isNull(), F.lit("empty body"))
-              .when(~_is_object(), F.lit("malformed JSON"))
-              .when(F.col("j.`Error Message`").isNotNull(), F.lit("vendor error message"))
-              .when(F.col("j.historical").isNull(), F.lit("no historical array"))
-              .when(F.size("j.historical") == 0, F.lit("empty historical array"))
-              .otherwise(F.lit("no bar with a valid date")))
-    return (_opened(payloads).select("payload_id", clean_symbol("symbol").alias("symbol"), "http_status", reason.alias("reason"))
-            .dropDuplicates(["payload_id"]).where("reason IS NOT NULL"))
+    return rejects(read_payloads(payloads))

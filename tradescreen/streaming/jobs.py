@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tradescreen import storage
 from tradescreen.operators.bars import latest_bars, merge_bar_feed, with_validity
 from tradescreen.operators.refresh import load_times, upsert_refresh_log
-from tradescreen.sources.payloads import parse_price_payloads, rejected_payloads
+from tradescreen.session import compute_partitions
+from tradescreen.sources.payloads import price_rows, read_payloads, rejects
 from tradescreen.sources.tables import SCHEMAS, table_path
 
 
@@ -93,11 +94,19 @@ PRICE_ROWS_SCHEMA = ("payload_id bigint, symbol string, date date, open double,
 
 
 def run_payload_ingest(spark: SparkSession, data_dir: str, job_dir: str) -> None:
-    """Parse arriving responses, however late; readers keep one row per response and date."""
+    """Parse arriving responses, however late; readers keep one row per response and date.
+
+    A large file may hold all its rows in one block, which a single task reads.
+    So responses are dealt out first, and each is parsed once for both outputs.
+    """
 
     def write(payloads: DataFrame, batch_id: int) -> None:
-        _batch_sink(f"{job_dir}/rows")(parse_price_payloads(payloads), batch_id)
-        _batch_sink(f"{job_dir}/quarantine")(rejected_payloads(payloads), batch_id)
+        responses = read_payloads(payloads.repartition(compute_partitions(spark), "payload_id")).persist()
+        try:
+            _batch_sink(f"{job_dir}/rows")(price_rows(responses), batch_id)
+            _batch_sink(f"{job_dir}/quarantine")(rejects(responses), batch_id)
+        finally:
+            responses.unpersist()
 
     _run(stream_table(spark, data_dir, "price_payloads"), f"{job_dir}/_checkpoints/payloads", write)
 
