@@ -1,9 +1,13 @@
 """RSI against a plain recursion and hand-checked values."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
-from tradescreen.operators.rsi import rsi_matrix
+from tradescreen.operators.bars import daily_pct_change
+from tradescreen.operators.rsi import panel_by_bar, panel_rows, rsi_matrix, rsi_values
+from tradescreen.sources import files
 
 
 def plain_rsi(close, p):
@@ -48,3 +52,22 @@ def test_fixture_values():
 def test_flat_and_falling_series():
     assert list(rsi_matrix(np.array([5.0, 5.0, 5.0]), np.array([2]))[:, 0][1:]) == [100.0, 100.0]
     assert list(rsi_matrix(np.array([5.0, 4.0, 3.0]), np.array([2]))[:, 0][1:]) == [0.0, 0.0]
+
+
+def test_panel_is_kept_by_bar(spark, tmp_path):
+    """The panel never joins, groups or shuffles a row per period, and the wide files hold the same values."""
+    periods = [2, 5, 3]
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(12)]
+    rows = [(s, day, 10.0 + (7 * i + k) % 5) for k, s in enumerate(["A-B", "CCC", "DDD"]) for i, day in enumerate(days)]
+    bars = spark.createDataFrame(rows[::-1], "symbol string, bar_date date, close double")
+    listed = spark.createDataFrame([("A-B",), ("CCC",), ("CCC",), ("none",)], "symbol string")
+    panel = panel_by_bar(bars, listed, periods)
+    assert panel.count() == 2 * len(days)
+    wanted = rsi_values(bars.where("symbol != 'DDD'"), periods).join(daily_pct_change(bars), ["symbol", "bar_date"])
+    got = panel_rows(panel, periods)
+    assert sorted(map(str, got.collect())) == sorted(map(str, wanted.select(got.columns).collect()))
+    wide = files.panel_wide(spark.createDataFrame([], panel.schema), periods)
+    assert not {"Join", "Aggregate", "Exchange"} & set(wide._jdf.queryExecution().toString().replace("(", " ").split())
+    files.export_indicator_panel_wide(panel, periods, str(tmp_path / "panel"))
+    back = files.read_indicator_panel_wide(spark, str(tmp_path / "panel"), periods)
+    assert sorted(map(str, back.collect())) == sorted(map(str, got.where("rsi is not null").select(back.columns).collect()))

@@ -18,7 +18,7 @@ from tradescreen.operators import grid as grid_ops
 from tradescreen.operators import returns as ret
 from tradescreen.operators import rule_list
 from tradescreen.operators import selection as sel
-from tradescreen.operators.rsi import indicator_panel, rsi_values
+from tradescreen.operators.rsi import panel_by_bar, panel_rows, rsi_values
 from tradescreen.operators.signals import PAIR_KEY, daily_returns, pair_calendar
 from tradescreen.plans.context import ScreenContext
 
@@ -114,14 +114,18 @@ def rsi_values_all(spark, data_dir):
     return rsi_values(c.bars, c.spec_periods())
 
 
-def build_indicator_panel(spark, data_dir):
-    c = _ctx(spark, data_dir)
+def _stored_panel(c: ScreenContext) -> DataFrame:
+    """The indicator panel, one row per bar, written per symbol and oldest first."""
     symbols = c.universe.where("in_indicator").select("symbol")
-    panel = indicator_panel(c.bars, symbols, PANEL_PERIODS)
-    panel = panel.repartition("symbol").sortWithinPartitions("symbol", "bar_date", "period")
+    panel = panel_by_bar(c.bars, symbols, PANEL_PERIODS).sortWithinPartitions("symbol", "bar_date")
     return c.publish(panel, "indicator_panels", partition=("symbol",))
 
 
+def build_indicator_panel(spark, data_dir):
+    """The indicator panel by bar and period. It is stored with one row per bar, which expands on reading."""
+    return panel_rows(_stored_panel(_ctx(spark, data_dir)), PANEL_PERIODS)
+
+
 # ---- rule tables ------------------------------------------------------------------------------
 
 def branch_grid(spark, data_dir):
@@ -529,7 +533,7 @@ def export_indicator_panel(spark, data_dir, path: str):
     """Write the indicator panel as one wide CSV per symbol at ``path``."""
     from tradescreen.sources import files
 
-    files.export_indicator_panel_wide(build_indicator_panel(spark, data_dir), PANEL_PERIODS, path)
+    files.export_indicator_panel_wide(_stored_panel(_ctx(spark, data_dir)), PANEL_PERIODS, path)
 
 
 def indicator_panel_round_trip(spark, data_dir, job_dir: str | None = None):

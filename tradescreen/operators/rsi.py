@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tradescreen.operators.bars import daily_pct_change
 from tradescreen.session import compute_partitions
 
 RSI_SCHEMA = "symbol string, bar_date date, period int, rsi double"
+PANEL_SCHEMA = "symbol string, bar_date date, close double, pct_change double, rsi array<double>"
 
 
 def smoothed_moves(close: np.ndarray, periods: np.ndarray, before=None) -> tuple[np.ndarray, np.ndarray]:
@@ -97,12 +101,29 @@ def period_list(periods_df: DataFrame) -> list[int]:
     return sorted(r.period for r in periods_df.collect())
 
 
-def indicator_panel(bars: DataFrame, symbols: DataFrame, periods: list[int]) -> DataFrame:
-    """close, daily change and RSI per (symbol, bar_date, period) for the given symbols."""
-    from tradescreen.operators.bars import daily_pct_change
+def _with_rsi(periods: list[int]):
+    per = np.asarray(periods, dtype=np.int64)
 
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bar_date")
+        values = rsi_matrix(table["close"].to_numpy(), per)
+        ends = pa.array(np.arange(len(values) + 1) * len(per), pa.int32())
+        return table.append_column("rsi", pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1), from_pandas=True)))
+
+    return run
+
+
+def panel_by_bar(bars: DataFrame, symbols: DataFrame, periods: list[int]) -> DataFrame:
+    """close, daily change and RSI of the given symbols, one row per bar: ``rsi`` holds the values in the order of ``periods``.
+
+    Only bars are shuffled, never a row per period, and all rows of a symbol stay in one partition.
+    """
     chosen = bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    rsi = rsi_values(chosen, periods)
-    pct = daily_pct_change(chosen)
-    return (rsi.join(pct, ["symbol", "bar_date"])
-            .select("symbol", "bar_date", "period", "close", "pct_change", "rsi"))
+    dealt = chosen.repartition(compute_partitions(bars.sparkSession), "symbol")
+    return daily_pct_change(dealt).groupBy("symbol").applyInArrow(_with_rsi(periods), PANEL_SCHEMA)
+
+
+def panel_rows(panel: DataFrame, periods: list[int]) -> DataFrame:
+    """A panel of :func:`panel_by_bar` with one row per (symbol, bar_date, period)."""
+    return (panel.select("symbol", "bar_date", "close", "pct_change", F.posexplode("rsi").alias("place", "rsi"))
+            .select("symbol", "bar_date", F.get(F.lit(periods), "place").alias("period"), "close", "pct_change", "rsi"))

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from tradescreen import storage
 from tradescreen.operators import refresh
 from tradescreen.operators import walkforward as wf
-from tradescreen.operators.rsi import indicator_panel
+from tradescreen.operators.rsi import panel_by_bar
 from tradescreen.plans.context import ScreenContext
 from tradescreen.functions.rules import GRID_DAYS
 from tradescreen.sources import files
 from tradescreen.sources.payloads import rejected_payloads
 from tradescreen.sources.tables import table_path
 
+# Part of the feed's mark: tables of another layout are computed anew, not taken over. Panels have one row per bar.
+LAYOUT = "panel-by-bar-"
+
 
 def committed_state(spark: SparkSession, root: str) -> dict[str, str]:
     """Paths of the tables in force, by name, and the ``feed`` they were made from; empty before the first run."""
@@ -55,7 +58,7 @@ def run_nightly(ctx: ScreenContext, as_of: dt.datetime, root: str, panel_periods
     """
     spark, tables = ctx.spark, ctx.tables
     state = committed_state(spark, root)
-    feed = storage.fingerprint(spark, [table_path(ctx.data_dir, name) for name in ("bar_feed", "watchlists", "indicator_specs")])
+    feed = LAYOUT + storage.fingerprint(spark, [table_path(ctx.data_dir, name) for name in ("bar_feed", "watchlists", "indicator_specs")])
     log = spark.read.parquet(state["refresh_log"]) if state else tables.refresh_log
     run = f"{root}/run-{uuid.uuid4().hex[:12]}"
     new = _written(refresh.refresh_bars(tables.watchlists, log, tables.price_payloads, as_of), f"{run}/new_bars")
@@ -81,9 +84,9 @@ def run_nightly(ctx: ScreenContext, as_of: dt.datetime, root: str, panel_periods
     grid.select("branch").write.text(f"{run}/rule_list")
 
     listed = night.universe.where("in_indicator").select("symbol")
-    panels = indicator_panel(bars, listed.join(touched, "symbol", "left_semi") if old else listed, panel_periods)
+    panels = panel_by_bar(bars, listed.join(touched, "symbol", "left_semi") if old else listed, panel_periods)
     panels = _merged(old.get("indicator_panels"), panels, touched, ["symbol"])
-    _written(panels.repartition("symbol").sortWithinPartitions("symbol", "bar_date", "period"), f"{run}/indicator_panels", "symbol")
+    _written(panels.repartition("symbol").sortWithinPartitions("symbol", "bar_date"), f"{run}/indicator_panels", "symbol")
 
     rules = grid
     if old:

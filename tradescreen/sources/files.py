@@ -127,13 +127,11 @@ def write_report_csv(df: DataFrame, path: str) -> None:
 # ---- wide indicator panels ---------------------------------------------------------------------
 
 def panel_wide(panel: DataFrame, periods: list[int]) -> DataFrame:
-    """One row per (symbol, bar_date): close, pct_change and an rsi_<p> column per period."""
-    wide = (panel.groupBy("symbol", "bar_date")
-            .pivot("period", periods)
-            .agg(F.first("rsi")))
-    base = panel.select("symbol", "bar_date", "close", "pct_change").dropDuplicates(["symbol", "bar_date"])
-    return base.join(wide.select("symbol", "bar_date", *[F.col(str(p)).alias(f"rsi_{p}") for p in periods]),
-                     ["symbol", "bar_date"])
+    """One row per (symbol, bar_date): close, pct_change and an rsi_<p> column per period.
+
+    ``panel`` has one row per bar, with the RSI values in the order of ``periods``.
+    """
+    return panel.select("symbol", "bar_date", "close", "pct_change", *[F.get("rsi", F.lit(i)).alias(f"rsi_{p}") for i, p in enumerate(periods)])
 
 
 def export_indicator_panel_wide(panel: DataFrame, periods: list[int], path: str) -> None:
