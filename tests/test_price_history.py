@@ -28,6 +28,13 @@ def test_read_price_files(spark, tmp_path):
     left = {(r.file, r.line.split(" ")[0], r.reason) for r in files.unreadable_price_lines(spark, str(tmp_path)).collect()}
     assert {line[1:] for line in left if line[0].startswith("A")} == {("20201302", "date can't be parsed"), ("20200106", "fields can't be parsed")}
     assert {line[2] for line in left if line[0] == "other.csv"} == {"file has no price header"}
+    bars, unreadable = files.take_over_price_files(spark, str(tmp_path))
+    assert {tuple(r) for r in bars.collect()} == got
+    assert {(r.file, r.line.split(" ")[0], r.reason) for r in unreadable.collect()} == left
+    # only the names of the files are grouped, and no line is sorted or shuffled for a join
+    plan = files.read_price_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "FileScan text" not in bars._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradescreen import storage
+
 
 def _dynamic(df: DataFrame):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -45,22 +47,34 @@ def _unescaped(name):
 
 
 def _price_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a price-file folder: ``file``, ``line``, whether its file has the price header, and the parsed fields."""
-    name = _unescaped("_metadata.file_name")  # given as part of a URI
-    text = (spark.read.option("pathGlobFilter", "*.csv").text(path).select(name.alias("file"), F.trim(F.regexp_replace("value", "\r$", "")).alias("line"))
-            .where((F.col("file") != REFRESH_LOG_FILE) & (F.col("line") != "")))
+    """Lines of a price-file folder: ``file``, its ``symbol``, ``line``, the parsed fields and the reason if it can't be read."""
+    text = (spark.read.option("pathGlobFilter", "*.csv").text(path)
+            .select(F.col("_metadata.file_name").alias("uri"), F.trim(F.regexp_replace("value", "\r$", "")).alias("line")).where("line != ''"))
     is_header = F.col("line") == PRICE_FILE_HEADER
-    price_files = text.where(is_header).select("file").distinct().withColumn("is_price_file", F.lit(True))
+    name = F.regexp_replace("file", r"\.csv$", "")
+    names = (text.groupBy("uri").agg(F.bool_or(is_header).alias("is_price_file"))
+             .select("uri", "is_price_file", _unescaped("uri").alias("file")).where(F.col("file") != REFRESH_LOG_FILE)
+             .withColumn("symbol", F.upper(F.coalesce(_unescaped(name), name))))
     fields = F.from_csv("line", "day string, open double, high double, low double, close double, volume bigint, unparsed string",
                         {"columnNameOfCorruptRecord": "unparsed"})
-    day = F.regexp_extract("fields.day", r"^(\d{8}) 00:00$", 1)
-    return (text.where(~is_header).join(price_files, "file", "left").withColumn("fields", fields)
-            .withColumn("date", F.to_date(F.try_to_timestamp(F.when(day != "", day), F.lit("yyyyMMdd"))))
-            .withColumn("reason", F.when(F.col("is_price_file").isNull(), "file has no price header")
+    day = F.regexp_extract("fields.day", r"^((?!0000)\d{8}) 00:00$", 1)
+    day = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2))
+    # names are few beside lines, so no line is shuffled to learn about its file
+    return (text.where(~is_header).join(F.broadcast(names), "uri").withColumn("fields", fields)
+            .withColumn("date", day.try_cast("date"))
+            .withColumn("reason", F.when(~F.col("is_price_file"), "file has no price header")
                         .when(F.col("fields.unparsed").isNotNull(), "fields can't be parsed")
                         .when(F.col("date").isNull(), "date can't be parsed")))
 
 
+def _readable(lines: DataFrame) -> DataFrame:
+    return lines.where("reason is null").select("symbol", "date", *[f"fields.{c}" for c in ("open", "high", "low", "close", "volume")])
+
+
+def _unreadable(lines: DataFrame) -> DataFrame:
+    return lines.where("reason is not null").select("file", "line", "reason")
+
+
 def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     """Bars of a folder with one ``<symbol>.csv`` per ticker, dates written as ``YYYYMMDD 00:00``.
 
@@ -68,14 +82,19 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     that can't be parsed are left out; :func:`unreadable_price_lines` lists them.
     The folder's refresh log is not read as prices.
     """
-    name = F.regexp_replace("file", r"\.csv$", "")
-    return (_price_lines(spark, path).where("reason is null")
-            .select(F.upper(F.coalesce(_unescaped(name), name)).alias("symbol"), "date", *[f"fields.{c}" for c in ("open", "high", "low", "close", "volume")]))
+    return _readable(_price_lines(spark, path))
 
 
 def unreadable_price_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a price-file folder that :func:`read_price_files` leaves out: ``file``, ``line`` and ``reason``."""
-    return _price_lines(spark, path).where("reason is not null").select("file", "line", "reason")
+    return _unreadable(_price_lines(spark, path))
+
+
+def take_over_price_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """What :func:`read_price_files` and :func:`unreadable_price_lines` return, from lines that are parsed and stored once."""
+    lines = _price_lines(spark, path).select("file", "symbol", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "reason", "date", "fields")
+    lines = storage.stored(lines, "price_lines")
+    return _readable(lines), _unreadable(lines)
 
 
 def write_signal_days(series: DataFrame, path: str) -> None:
